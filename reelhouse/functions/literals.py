@@ -119,7 +119,7 @@ def _fallback_udf(schema: T.StructType, want_list: bool):
         except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
             value = None
         if want_list:
-            return json.dumps([item(v) for v in value]) if isinstance(value, list) else "[]"
+            return json.dumps([item(v) for v in value]) if isinstance(value, list) else "null"
         return json.dumps(item(value)) if isinstance(value, dict) else "null"
 
     @F.pandas_udf(T.StringType())
@@ -137,7 +137,9 @@ LIST = "list"
 DICT = "dict"
 
 
-def decode_literals(df: DataFrame, specs: dict[str, tuple[str, T.StructType, str]]) -> DataFrame:
+def decode_literals(
+    df: DataFrame, specs: dict[str, tuple[str, T.StructType, str]], validity: bool = False
+) -> DataFrame:
     """Add decoded columns to ``df``.
 
     ``specs`` maps an output column to ``(source column, struct schema,
@@ -186,6 +188,8 @@ def decode_literals(df: DataFrame, specs: dict[str, tuple[str, T.StructType, str
         else:
             fallback = F.from_json(_fallback_udf(schema, False)(left), schema)
             final[out] = F.when(left.isNull(), decoded).otherwise(fallback)
+        if validity:
+            final[out + "_is_literal"] = F.when(left.isNull(), decoded.isNotNull()).otherwise(fallback.isNotNull())
     df = df.withColumns(final)
     drop = [t + suffix for t in tmp.values() for suffix in ("_c", "_items", "_native", "_left")]
     return df.drop(*drop)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import catalog, movies, star
+from reelhouse.operators import catalog, movies
+from reelhouse.plans import build, maintenance
 from reelhouse.plans import movie_queries as mq
 from reelhouse.plans import platform_queries as pq
 from reelhouse.plans.warehouse import FilmWarehouse
@@ -264,4 +265,16 @@ def platform_overlap(spark, input_dir) -> DataFrame:
     return pq.platform_overlap(warehouse(spark, input_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "star"}]
+# ------------------------------------------------------------ pipelines
+
+movie_warehouse_build = build.movie_warehouse_build
+catalog_warehouse_build = build.catalog_warehouse_build
+warehouse_full_refresh = build.warehouse_full_refresh
+export_clean_csv = maintenance.export_clean_csv
+warehouse_csv_round_trip = maintenance.warehouse_csv_round_trip
+publish_clustered_warehouse = maintenance.publish_clustered_warehouse
+apply_movie_denylist = maintenance.apply_movie_denylist
+analysis_suite_run = maintenance.analysis_suite_run
+report_table_shapes = maintenance.report_table_shapes
+integrity_report = maintenance.integrity_report
+credits_quarantine = maintenance.credits_quarantine

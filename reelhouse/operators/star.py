@@ -61,21 +61,52 @@ def decoded_movie_attributes(raw_movies: DataFrame) -> DataFrame:
     return decoded.select("line_no", "movie_id", "genres", "companies", "collection")
 
 
-def decoded_credits(raw_credits: DataFrame) -> DataFrame:
-    """Typed cast and crew lists of every credits record with a valid movie id."""
-    valid = raw_credits.select(
+def decoded_credits(raw_credits: DataFrame, validity: bool = False) -> DataFrame:
+    """Typed cast and crew lists of every credits record with a valid movie id.
+
+    With ``validity`` the frame also keeps every record (valid id or not)
+    with ``raw_id`` and flags telling whether cast and crew were lists.
+    """
+    rows = raw_credits.select(
         F.col("line_no").cast("bigint").alias("line_no"),
+        F.col("id").alias("raw_id"),
         parse_movie_id("id").alias("movie_id"),
         F.col("cast").alias("cast_text"),
         F.col("crew").alias("crew_text"),
-    ).where(F.col("movie_id").isNotNull())
+    )
+    if not validity:
+        rows = rows.where(F.col("movie_id").isNotNull())
     decoded = decode_literals(
-        valid,
+        rows,
         {"cast": ("cast_text", CAST_ENTRY, LIST), "crew": ("crew_text", CREW_ENTRY, LIST)},
+        validity=validity,
     )
+    if validity:
+        return decoded.select("line_no", "raw_id", "movie_id", "cast_is_literal", "crew_is_literal")
     return decoded.select("line_no", "movie_id", "cast", "crew")
 
 
+# Reasons a credits record cannot contribute, in the order tested.
+CREDITS_BAD_ID, CREDITS_NO_MOVIE, CREDITS_UNDECODABLE = "bad_id", "no_movie", "undecodable"
+
+
+def credits_quarantine(raw_credits: DataFrame, fact: DataFrame) -> DataFrame:
+    """Credits records with a problem and the first reason that applies."""
+    checked = decoded_credits(raw_credits, validity=True)
+    known = fact.select(F.col("movie_id").alias("_known")).distinct()
+    checked = checked.join(known, checked["movie_id"] == known["_known"], "left")
+    reason = (
+        F.when(F.col("movie_id").isNull(), CREDITS_BAD_ID)
+        .when(F.col("_known").isNull(), CREDITS_NO_MOVIE)
+        .when(~(F.col("cast_is_literal") & F.col("crew_is_literal")), CREDITS_UNDECODABLE)
+    )
+    return (
+        checked.withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select("line_no", "raw_id", "movie_id", "reason")
+    )
+
+
 def entries(decoded: DataFrame, list_col: str) -> DataFrame:
     """One row per list element: ``movie_id, line_no, pos`` and the element's fields."""
     exploded = decoded.select("movie_id", "line_no", F.posexplode(list_col).alias("pos", "e"))

@@ -183,7 +183,14 @@ class PublishedWarehouse:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A published table in its declared column order and types.
+
+        Partitioned layouts return partition columns last and with inferred
+        types; conforming restores the declared schema.
+        """
+        df = self.spark.read.parquet(self.path(name))
+        spec = schemas.SPECS.get(name)
+        return spec.conform(df) if spec else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.SPECS:
