@@ -186,7 +186,9 @@ def decode_literals(
                 F.coalesce(fallback, F.array().cast(target))
             )
         else:
-            fallback = F.from_json(_fallback_udf(schema, False)(left), schema)
+            text = _fallback_udf(schema, False)(left)
+            # JSON ``null`` (not a dict) must stay NULL rather than a struct of NULLs.
+            fallback = F.when(text != "null", F.from_json(text, schema))
             final[out] = F.when(left.isNull(), decoded).otherwise(fallback)
         if validity:
             final[out + "_is_literal"] = F.when(left.isNull(), decoded.isNotNull()).otherwise(fallback.isNotNull())

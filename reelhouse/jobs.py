@@ -16,6 +16,8 @@ from reelhouse.plans import build, maintenance
 from reelhouse.plans import movie_queries as mq
 from reelhouse.plans import platform_queries as pq
 from reelhouse.plans.warehouse import FilmWarehouse
+from reelhouse.streaming.catalog_ingest import catalog_stream_ingest as _catalog_stream_ingest
+from reelhouse.streaming.movie_upsert import movie_stream_upsert as _movie_stream_upsert
 
 
 def warehouse(spark: SparkSession, input_dir: str) -> FilmWarehouse:
@@ -278,3 +280,13 @@ analysis_suite_run = maintenance.analysis_suite_run
 report_table_shapes = maintenance.report_table_shapes
 integrity_report = maintenance.integrity_report
 credits_quarantine = maintenance.credits_quarantine
+
+
+def catalog_stream_ingest(spark, input_dir) -> DataFrame:
+    """Catalogue fact built by streaming the listings (one file per micro-batch)."""
+    return _catalog_stream_ingest(spark, input_dir)
+
+
+def movie_stream_upsert(spark, input_dir) -> DataFrame:
+    """Movie fact built by streaming the raw movie records (one file per micro-batch)."""
+    return _movie_stream_upsert(spark, input_dir)

@@ -10,6 +10,7 @@ nothing from memory.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,10 +34,18 @@ MATCH_REPORTS = (
 )
 
 
-def default_location(spark: SparkSession, name: str) -> str:
-    """``<spark.sql.warehouse.dir>/reelhouse/<name>``: the session's shared warehouse folder."""
+def default_location(spark: SparkSession, name: str, input_dir: str | None = None) -> str:
+    """``<spark.sql.warehouse.dir>/reelhouse/<name>[/<input digest>]``.
+
+    The session's warehouse folder is shared storage on a cluster.  A
+    digest of the input folder keeps runs over different inputs apart,
+    which matters for streams whose checkpoints remember what they read.
+    """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{base}/reelhouse/{name}"
+    if input_dir is None:
+        return f"{base}/reelhouse/{name}"
+    digest = hashlib.sha1(input_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base}/reelhouse/{name}/{digest}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
@@ -121,7 +130,7 @@ def movie_warehouse_build(spark: SparkSession, input_dir: str, output_dir: str |
 
     Required input columns are checked before anything is written.
     """
-    out = output_dir or default_location(spark, "movie_warehouse_build")
+    out = output_dir or default_location(spark, "movie_warehouse_build", input_dir)
     raw = RawInputs.from_folder(spark, input_dir).checked()
     counts = build_movie_tables(FilmWarehouse(spark, raw), out)
     return counts_frame(spark, counts)
@@ -161,7 +170,7 @@ def catalog_warehouse_build(spark: SparkSession, input_dir: str, output_dir: str
 
     Builds the movie side first when ``output_dir`` holds no movie fact yet.
     """
-    out = output_dir or default_location(spark, "catalog_warehouse_build")
+    out = output_dir or default_location(spark, "catalog_warehouse_build", input_dir)
     raw = RawInputs.from_folder(spark, input_dir).checked()
     if output_dir is None or not _exists(spark, PublishedWarehouse(spark, out).path("fact_movies")):
         build_movie_tables(FilmWarehouse(spark, raw), out)
@@ -169,11 +178,20 @@ def catalog_warehouse_build(spark: SparkSession, input_dir: str, output_dir: str
     return counts_frame(spark, counts)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write (``_SUCCESS`` marker) is at ``path``."""
+    return _exists(spark, path)
+
+
+def exists_any(spark: SparkSession, path: str) -> bool:
+    """True when anything exists at ``path`` (such as a partitioned table's root)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    return exists_any(spark, path + "/_SUCCESS")
 
 
 # --------------------------------------------------------- full refresh
@@ -210,7 +228,7 @@ def warehouse_full_refresh(
     Raises when a published key is not unique or a bridge id has no parent.
     The tables are also registered under ``database`` in the session catalog.
     """
-    out = output_dir or default_location(spark, "warehouse_full_refresh")
+    out = output_dir or default_location(spark, "warehouse_full_refresh", input_dir)
     raw = RawInputs.from_folder(spark, input_dir).checked()
     counts = build_movie_tables(FilmWarehouse(spark, raw), out)
     counts += build_catalog_tables(spark, raw.catalog, out)

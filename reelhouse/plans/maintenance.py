@@ -31,7 +31,7 @@ def export_tables(spark: SparkSession, wh, csv_root: str) -> list[tuple[str, int
 
 def export_clean_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the warehouse, then export each of its fourteen tables as CSV."""
-    out = output_dir or build.default_location(spark, "export_clean_csv")
+    out = output_dir or build.default_location(spark, "export_clean_csv", input_dir)
     build.warehouse_full_refresh(spark, input_dir, out, database=None)
     counts = export_tables(spark, PublishedWarehouse(spark, out), f"{out}/csv")
     return build.counts_frame(spark, counts, "rows_written")
@@ -39,7 +39,7 @@ def export_clean_csv(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def warehouse_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every table, load it back by position and count rows that changed."""
-    out = output_dir or build.default_location(spark, "warehouse_csv_round_trip")
+    out = output_dir or build.default_location(spark, "warehouse_csv_round_trip", input_dir)
     build.warehouse_full_refresh(spark, input_dir, out, database=None)
     pub = PublishedWarehouse(spark, out)
     rows = []
@@ -78,7 +78,7 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str], sort_by:
 
 def publish_clustered_warehouse(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish both facts laid out so that common filters read only matching data."""
-    out = output_dir or build.default_location(spark, "publish_clustered_warehouse")
+    out = output_dir or build.default_location(spark, "publish_clustered_warehouse", input_dir)
     raw = RawInputs.from_folder(spark, input_dir).checked()
     wh = FilmWarehouse(spark, raw)
     pub = PublishedWarehouse(spark, out)
@@ -157,7 +157,7 @@ def merge_denylist(spark: SparkSession, pub: PublishedWarehouse, denylist: DataF
 
 def apply_movie_denylist(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the warehouse without a deny-list, then merge the deny-list into it."""
-    out = output_dir or build.default_location(spark, "apply_movie_denylist")
+    out = output_dir or build.default_location(spark, "apply_movie_denylist", input_dir)
     raw = RawInputs.from_folder(spark, input_dir).checked()
     unfiltered = raw.without_denylist()
     build.build_movie_tables(FilmWarehouse(spark, unfiltered), out)
@@ -207,7 +207,7 @@ def run_suite(spark: SparkSession, pub: PublishedWarehouse, results_root: str) -
 
 def analysis_suite_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the warehouse and store all twenty-eight report results beside it."""
-    out = output_dir or build.default_location(spark, "analysis_suite_run")
+    out = output_dir or build.default_location(spark, "analysis_suite_run", input_dir)
     build.warehouse_full_refresh(spark, input_dir, out, database=None)
     counts = run_suite(spark, PublishedWarehouse(spark, out), f"{out}/results")
     return spark.createDataFrame(counts, "query_name string, row_count bigint")
@@ -218,7 +218,7 @@ def analysis_suite_run(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def report_table_shapes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rows and columns of the raw inputs and of every published table."""
-    out = output_dir or build.default_location(spark, "report_table_shapes")
+    out = output_dir or build.default_location(spark, "report_table_shapes", input_dir)
     raw = RawInputs.from_folder(spark, input_dir).checked()
     build.warehouse_full_refresh(spark, input_dir, out, database=None)
     return build.table_shapes(spark, raw, PublishedWarehouse(spark, out))

@@ -228,3 +228,46 @@ REQUIRED_CATALOG_COLUMNS = (
     "disney_plus",
 )
 RAW_TABLES = ("movies_metadata", "credits", "streaming_movies", "movie_denylist")
+
+# Declared schemas of the raw inputs, used when they are read as streams.
+RAW_MOVIES_SCHEMA = T.StructType(
+    [T.StructField("line_no", T.LongType())]
+    + [
+        T.StructField(c, T.StringType())
+        for c in (
+            "id",
+            "title",
+            "original_title",
+            "original_language",
+            "overview",
+            "tagline",
+            "poster_path",
+            "release_date",
+            "status",
+            "budget",
+            "revenue",
+            "runtime",
+            "vote_average",
+            "vote_count",
+            "popularity",
+            "genres",
+            "production_companies",
+            "production_countries",
+            "belongs_to_collection",
+            "adult",
+            "homepage",
+            "spoken_languages",
+        )
+    ]
+)
+RAW_CATALOG_SCHEMA = T.StructType(
+    [
+        T.StructField("row_index", T.LongType()),
+        T.StructField("streaming_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("release_year", T.IntegerType()),
+        T.StructField("age", T.StringType()),
+        T.StructField("rotten_tomatoes", T.StringType()),
+    ]
+    + [T.StructField(c, T.IntegerType()) for c in ("netflix", "hulu", "prime_video", "disney_plus", "content_type")]
+)
