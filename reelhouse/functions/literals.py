@@ -54,12 +54,29 @@ _PY_WORDS = (("None", "null"), ("True", "true"), ("False", "false"))
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
 
-def _to_json_text(text: Column) -> Column:
-    out = text
-    for word, json_word in _PY_WORDS:
-        pattern = _OUTSIDE_STRINGS.format(first=word[0], word=word)
-        out = F.regexp_replace(out, pattern, "$1" + json_word)
-    return F.regexp_replace(out, _HEX_ESCAPE, "$1\\\\u00$2")
+def _json_rewrites() -> list[tuple[str, str, str]]:
+    """``(token, pattern, replacement)`` for each Python-only token."""
+    steps = [
+        (word, _OUTSIDE_STRINGS.format(first=word[0], word=word), "$1" + json_word) for word, json_word in _PY_WORDS
+    ]
+    return steps + [("\\x", _HEX_ESCAPE, "$1\\\\u00$2")]
+
+
+def _with_json_text(df: DataFrame, src: str, out: str, wrap: bool) -> DataFrame:
+    """Add ``out``: the text of ``src`` with Python-only tokens rewritten into JSON.
+
+    Each rewrite is a regular-expression pass over the whole text, so it
+    runs only on values that contain its token at all (a substring test is
+    far cheaper than the pass), and each pass is its own projection so the
+    text is never rebuilt twice.
+    """
+    df = df.withColumn(out, F.col(src))
+    for token, pattern, replacement in _json_rewrites():
+        c = F.col(out)
+        df = df.withColumn(out, F.when(c.contains(token), F.regexp_replace(c, pattern, replacement)).otherwise(c))
+    if wrap:
+        df = df.withColumn(out, F.concat(F.lit("["), F.col(out), F.lit("]")))
+    return df
 
 
 def _first_char(text: Column) -> Column:
@@ -151,15 +168,13 @@ def decode_literals(
     run once per value and the Python fallback sees only the leftovers.
     """
     tmp = {out: f"__{out}" for out in specs}
+    for out, (src, _schema, kind) in specs.items():
+        df = _with_json_text(df, src, tmp[out] + "_json", wrap=kind == DICT)
     first = {}
     for out, (src, _schema, kind) in specs.items():
-        text = F.col(src)
-        as_json = _to_json_text(text)
-        if kind == DICT:
-            as_json = F.concat(F.lit("["), as_json, F.lit("]"))
-        first[tmp[out] + "_c"] = _first_char(text)
-        first[tmp[out] + "_items"] = F.from_json(as_json, T.ArrayType(T.StringType()), _JSON_OPTIONS)
-    df = df.withColumns(first)
+        first[tmp[out] + "_c"] = _first_char(F.col(src))
+        first[tmp[out] + "_items"] = F.from_json(F.col(tmp[out] + "_json"), T.ArrayType(T.StringType()), _JSON_OPTIONS)
+    df = df.withColumns(first).drop(*[tmp[out] + "_json" for out in specs])
 
     native = {}
     for out, (src, schema, kind) in specs.items():

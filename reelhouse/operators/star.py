@@ -41,9 +41,22 @@ PRODUCER_JOB = "Producer"
 ROLE_CAST, ROLE_DIRECTOR, ROLE_PRODUCER = 0, 1, 2
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core for CPU-heavy decoding of a small input.
+
+    Only when the input has fewer partitions than the session's default
+    parallelism (a few small files) is it spread round-robin; large inputs
+    already have many splits and are left untouched, without a shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def decoded_movie_attributes(raw_movies: DataFrame) -> DataFrame:
     """Typed genres, companies and collection of every valid-id movie record."""
-    valid = raw_movies.select(
+    valid = spread(raw_movies).select(
         F.col("line_no").cast("bigint").alias("line_no"),
         parse_movie_id("id").alias("movie_id"),
         "genres",
@@ -67,7 +80,7 @@ def decoded_credits(raw_credits: DataFrame, validity: bool = False) -> DataFrame
     With ``validity`` the frame also keeps every record (valid id or not)
     with ``raw_id`` and flags telling whether cast and crew were lists.
     """
-    rows = raw_credits.select(
+    rows = spread(raw_credits).select(
         F.col("line_no").cast("bigint").alias("line_no"),
         F.col("id").alias("raw_id"),
         parse_movie_id("id").alias("movie_id"),
@@ -107,9 +120,20 @@ def credits_quarantine(raw_credits: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def _explode(df: DataFrame, keep: list[str], array: F.Column) -> DataFrame:
+    """``posexplode`` that drops empty lists after exploding.
+
+    An inner explode makes Spark infer a ``size(array) > 0`` filter and
+    push it below the repartition that spreads the decoding work, which
+    would decode every record twice; the outer form infers nothing.
+    """
+    exploded = df.select(*keep, F.posexplode_outer(array).alias("pos", "e"))
+    return exploded.where(F.col("pos").isNotNull())
+
+
 def entries(decoded: DataFrame, list_col: str) -> DataFrame:
     """One row per list element: ``movie_id, line_no, pos`` and the element's fields."""
-    exploded = decoded.select("movie_id", "line_no", F.posexplode(list_col).alias("pos", "e"))
+    exploded = _explode(decoded, ["movie_id", "line_no"], F.col(list_col))
     return exploded.select("movie_id", "line_no", "pos", "e.*")
 
 
@@ -198,24 +222,41 @@ def cast_entries(credits: DataFrame) -> DataFrame:
 
 def crew_entries(credits: DataFrame, job: str) -> DataFrame:
     """Crew entries whose job is exactly ``job``."""
-    crew = credits.select("movie_id", "line_no", F.posexplode("crew").alias("pos", "e"))
+    crew = _explode(credits, ["movie_id", "line_no"], F.col("crew"))
     return crew.where(F.col("e.job") == job).select(
         "movie_id", "line_no", "pos", F.col("e.id").alias("person_id"), F.col("e.name").alias("person_name")
     )
 
 
-def people_entries(credits: DataFrame) -> DataFrame:
-    """Actors, directors and producers with their role rank."""
-    cast = cast_entries(credits).select(
-        "person_id", "person_name", F.lit(ROLE_CAST).alias("role"), "line_no", "pos"
+def _crew_role(entry) -> F.Column:
+    return F.when(entry["job"] == DIRECTOR_JOB, F.lit(ROLE_DIRECTOR)).when(
+        entry["job"] == PRODUCER_JOB, F.lit(ROLE_PRODUCER)
     )
-    directors = crew_entries(credits, DIRECTOR_JOB).select(
-        "person_id", "person_name", F.lit(ROLE_DIRECTOR).alias("role"), "line_no", "pos"
+
+
+def people_entries(credits: DataFrame) -> DataFrame:
+    """Actors, directors and producers with their role rank, from one explode.
+
+    Cast and the two crew jobs are gathered into one array per record, so
+    the decoded lists are read once instead of once per role.
+    """
+    cast = F.transform(
+        "cast",
+        lambda e, i: F.struct(
+            e["id"].alias("person_id"), e["name"].alias("person_name"), F.lit(ROLE_CAST).alias("role"), i.alias("pos")
+        ),
     )
-    producers = crew_entries(credits, PRODUCER_JOB).select(
-        "person_id", "person_name", F.lit(ROLE_PRODUCER).alias("role"), "line_no", "pos"
+    crew = F.filter(
+        F.transform(
+            "crew",
+            lambda e, i: F.struct(
+                e["id"].alias("person_id"), e["name"].alias("person_name"), _crew_role(e).alias("role"), i.alias("pos")
+            ),
+        ),
+        lambda x: x["role"].isNotNull(),
     )
-    return cast.unionByName(directors).unionByName(producers)
+    exploded = _explode(credits, ["line_no"], F.concat(cast, crew))
+    return exploded.select("e.person_id", "e.person_name", "e.role", "line_no", "e.pos")
 
 
 def dim_people(credits: DataFrame) -> DataFrame:
