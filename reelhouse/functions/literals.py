@@ -143,7 +143,10 @@ def _fallback_udf(schema: T.StructType, want_list: bool):
     def decode_python_literal(texts: pd.Series) -> pd.Series:
         return texts.map(one)
 
-    return decode_python_literal
+    # The result is deterministic, but declaring it otherwise stops Spark from
+    # copying the whole decode expression into filters pushed below it (for
+    # example ``collection IS NOT NULL``), which would decode every value twice.
+    return decode_python_literal.asNondeterministic()
 
 
 # --------------------------------------------------------------------------

@@ -49,20 +49,22 @@ def spread(df: DataFrame) -> DataFrame:
     already have many splits and are left untouched, without a shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
 
 
 def decoded_movie_attributes(raw_movies: DataFrame) -> DataFrame:
     """Typed genres, companies and collection of every valid-id movie record."""
-    valid = spread(raw_movies).select(
-        F.col("line_no").cast("bigint").alias("line_no"),
-        parse_movie_id("id").alias("movie_id"),
-        "genres",
-        "production_companies",
-        "belongs_to_collection",
-    ).where(F.col("movie_id").isNotNull())
+    valid = spread(
+        raw_movies.select(
+            F.col("line_no").cast("bigint").alias("line_no"),
+            parse_movie_id("id").alias("movie_id"),
+            "genres",
+            "production_companies",
+            "belongs_to_collection",
+        ).where(F.col("movie_id").isNotNull())
+    )
     decoded = decode_literals(
         valid,
         {
@@ -80,7 +82,7 @@ def decoded_credits(raw_credits: DataFrame, validity: bool = False) -> DataFrame
     With ``validity`` the frame also keeps every record (valid id or not)
     with ``raw_id`` and flags telling whether cast and crew were lists.
     """
-    rows = spread(raw_credits).select(
+    rows = raw_credits.select(
         F.col("line_no").cast("bigint").alias("line_no"),
         F.col("id").alias("raw_id"),
         parse_movie_id("id").alias("movie_id"),
@@ -89,6 +91,7 @@ def decoded_credits(raw_credits: DataFrame, validity: bool = False) -> DataFrame
     )
     if not validity:
         rows = rows.where(F.col("movie_id").isNotNull())
+    rows = spread(rows)
     decoded = decode_literals(
         rows,
         {"cast": ("cast_text", CAST_ENTRY, LIST), "crew": ("crew_text", CREW_ENTRY, LIST)},
