@@ -22,6 +22,19 @@ CASES = [
     ("yearly_trend", jobs.yearly_trend, ref.YEARLY_TREND_SQL, True),
     ("yoy_profit_growth", jobs.yoy_profit_growth, ref.YOY_PROFIT_GROWTH_SQL, True),
     ("top_per_decade", jobs.top_per_decade, ref.TOP_PER_DECADE_SQL, True),
+    ("catalog_title_match", jobs.catalog_title_match, ref.CATALOG_TITLE_MATCH_SQL, False),
+    ("fact_streaming_movies", jobs.fact_streaming_movies, ref.FACT_STREAMING_MOVIES_SQL, False),
+    ("bridge_movie_platforms", jobs.bridge_movie_platforms, ref.BRIDGE_MOVIE_PLATFORMS_SQL, False),
+    ("catalog_quarantine", jobs.catalog_quarantine, ref.CATALOG_QUARANTINE_SQL, False),
+    ("report_match_rate", jobs.report_match_rate, ref.REPORT_MATCH_RATE_SQL, False),
+    ("report_catalog_coverage", jobs.report_catalog_coverage, ref.REPORT_CATALOG_COVERAGE_SQL, False),
+    ("report_platform_breakdown", jobs.report_platform_breakdown, ref.REPORT_PLATFORM_BREAKDOWN_SQL, False),
+    ("report_unmatched_sample", jobs.report_unmatched_sample, ref.REPORT_UNMATCHED_SAMPLE_SQL, True),
+    ("catalog_size", jobs.catalog_size, ref.CATALOG_SIZE_SQL, False),
+    ("exclusivity", jobs.exclusivity, ref.EXCLUSIVITY_SQL, False),
+    ("score_by_platform", jobs.score_by_platform, ref.SCORE_BY_PLATFORM_SQL, False),
+    ("age_mix", jobs.age_mix, ref.AGE_MIX_SQL, False),
+    ("platform_overlap", jobs.platform_overlap, ref.PLATFORM_OVERLAP_SQL, False),
 ]
 
 
