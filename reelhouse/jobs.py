@@ -215,6 +215,14 @@ def sequel_rating_drift(spark, input_dir) -> DataFrame:
     return mq.sequel_rating_drift(warehouse(spark, input_dir))
 
 
+def franchise_rating_trend(spark, input_dir) -> DataFrame:
+    return mq.franchise_rating_trend(warehouse(spark, input_dir))
+
+
+def platform_unmatched_by_year(spark, input_dir) -> DataFrame:
+    return pq.platform_unmatched_by_year(warehouse(spark, input_dir))
+
+
 def studio_share(spark, input_dir) -> DataFrame:
     return mq.studio_share(warehouse(spark, input_dir))
 

@@ -268,6 +268,46 @@ def sequel_rating_drift(wh) -> DataFrame:
     )
 
 
+def franchise_rating_trend(wh, min_rated: int = 3) -> DataFrame:
+    """Per franchise, the least-squares trend of rating over release year.
+
+    ``rating_change_per_year`` is the slope of ``vote_average`` against
+    ``release_year`` over the franchise's rated, dated movies; a negative
+    slope marks a franchise whose later movies are rated lower.  Only
+    franchises with at least ``min_rated`` such movies are kept.  The fit
+    is made of built-in regression aggregates, which combine partially
+    before the shuffle, so a franchise with very many movies costs no more
+    than a small one.
+    """
+    rows = wh.fact_movies.where(F.col("vote_average").isNotNull() & F.col("release_year").isNotNull())
+    rows = rows.join(wh.bridge_movie_collections, "movie_id")
+    rows = with_name_groups(rows, wh.dim_collections, "collection_id", "collection_name", "coll")
+    y = F.col("vote_average").cast("double")
+    x = F.col("release_year").cast("double")
+    agg = rows.groupBy("coll_gid", "coll_name").agg(
+        F.count("*").alias("rated_movies"),
+        F.min("release_year").alias("first_year"),
+        F.max("release_year").alias("last_year"),
+        F.regr_slope(y, x).alias("rating_change_per_year"),
+        F.regr_r2(y, x).alias("r_squared"),
+        F.sum("vote_average").alias("_rating_sum"),
+        F.count("vote_average").alias("_rating_n"),
+    )
+    return (
+        agg.where(F.col("rated_movies") >= min_rated)
+        .select(
+            F.col("coll_name").alias("collection_name"),
+            "rated_movies",
+            "first_year",
+            "last_year",
+            avg_rating().alias("avg_rating"),
+            "rating_change_per_year",
+            "r_squared",
+        )
+        .orderBy(F.col("rating_change_per_year").asc_nulls_last(), "collection_name")
+    )
+
+
 # ----------------------------------------------------------------- people
 
 

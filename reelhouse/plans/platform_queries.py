@@ -162,6 +162,25 @@ def platform_year_trend(wh, since: int = 1980) -> DataFrame:
     )
 
 
+def platform_unmatched_by_year(wh) -> DataFrame:
+    """Per platform and listed release year: titles, unlinked titles and their share.
+
+    Shows where linking catalogue titles to movies fails, so that title
+    and year cleaning can be aimed at the platforms and years that lose
+    the most titles.  Titles without a year form their own row.
+    """
+    rows = _with_titles(wh)
+    agg = rows.groupBy("platform_id", "platform_name", "release_year").agg(
+        F.count("*").alias("titles"),
+        F.count_if(F.col("movie_id").isNull()).alias("unmatched_titles"),
+    )
+    return (
+        agg.withColumn("unmatched_pct", share_pct(F.col("unmatched_titles"), F.col("titles")))
+        .orderBy("platform_id", F.col("release_year").asc_nulls_first())
+        .select("platform_name", "release_year", "titles", "unmatched_titles", "unmatched_pct")
+    )
+
+
 def platform_profit_share(wh) -> DataFrame:
     """Each platform's total linked-movie profit and its share of all platforms'."""
     rows = _with_movies(wh).where(F.col("profit").isNotNull())

@@ -306,3 +306,10 @@ SELECT platform_count, title_count,
        CAST(round(CAST(100 * title_count AS DECIMAL(38,0)) / (SELECT sum(title_count) FROM counts), 2) AS DOUBLE)
            AS pct_of_catalog
 FROM counts"""
+
+PLATFORM_UNMATCHED_BY_YEAR_SQL = f"""WITH {CATALOG_ROWS}
+SELECT platform_name, release_year, CAST(count(*) AS BIGINT) AS titles,
+       CAST(count(*) - count(movie_id) AS BIGINT) AS unmatched_titles,
+       CAST(round(CAST(100 * (count(*) - count(movie_id)) AS DECIMAL(38,0)) / count(*), 2) AS DOUBLE)
+           AS unmatched_pct
+FROM on_platforms GROUP BY platform_name, release_year"""

@@ -35,6 +35,7 @@ CASES = [
     ("score_by_platform", jobs.score_by_platform, ref.SCORE_BY_PLATFORM_SQL, False),
     ("age_mix", jobs.age_mix, ref.AGE_MIX_SQL, False),
     ("platform_overlap", jobs.platform_overlap, ref.PLATFORM_OVERLAP_SQL, False),
+    ("platform_unmatched_by_year", jobs.platform_unmatched_by_year, ref.PLATFORM_UNMATCHED_BY_YEAR_SQL, False),
 ]
 
 
