@@ -174,11 +174,19 @@ def bridge_movie_genres(attrs: DataFrame, fact: DataFrame, genres: DataFrame) ->
 
 
 def collection_entries(attrs: DataFrame) -> DataFrame:
-    return attrs.where(F.col("collection").isNotNull()).select(
+    """Movies that belong to a collection, with its id and name.
+
+    The collection goes through a one-element generator before the NULL
+    test: a filter on a generator's output stays above it, whereas a plain
+    ``collection IS NOT NULL`` would be pushed below the projections and
+    carry a second copy of the whole decode with it.
+    """
+    one = _explode(attrs, ["movie_id", "line_no"], F.array(F.col("collection")))
+    return one.where(F.col("e").isNotNull()).select(
         "movie_id",
         "line_no",
-        F.col("collection.id").alias("collection_id"),
-        F.col("collection.name").alias("collection_name"),
+        F.col("e.id").alias("collection_id"),
+        F.col("e.name").alias("collection_name"),
     )
 
 
