@@ -11,7 +11,7 @@ key with ordinary hash aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NAME_COLLATION = "UNICODE_CI_AI_RTRIM"
@@ -27,13 +27,17 @@ def name_groups(dim: DataFrame, id_col: str, name_col: str) -> DataFrame:
 
     Returns ``(id_col, group_id, group_name)``: ``group_id`` is the smallest
     id whose name is equal under the collation and ``group_name`` that id's
-    name.  One shuffle of the dimension by the collation key.
+    name.  The groups are an aggregate on the collation key, which combines
+    partially before its shuffle, joined back to the ids; a name shared by
+    a large share of the ids therefore never has to fit one task, and the
+    join back can be split by adaptive skew handling.
     """
-    w = Window.partitionBy(collated(name_col))
-    return dim.select(
-        F.col(id_col),
-        F.min(id_col).over(w).alias("group_id"),
-        F.min_by(name_col, id_col).over(w).alias("group_name"),
+    ids = dim.select(F.col(id_col), collated(name_col).alias("_key"))
+    groups = dim.groupBy(collated(name_col).alias("_key")).agg(
+        F.min(id_col).alias("group_id"), F.min_by(name_col, id_col).alias("group_name")
+    )
+    return ids.join(groups, ids["_key"].eqNullSafe(groups["_key"])).select(
+        ids[id_col], "group_id", "group_name"
     )
 
 
