@@ -68,13 +68,19 @@ def avg_roi() -> F.Column:
     return mean_half_up(F.col("_roi_sum"), F.col("_roi_n"), 6, 2)
 
 
-def with_name_groups(rows: DataFrame, dim: DataFrame, id_col: str, name_col: str, prefix: str) -> DataFrame:
+def with_name_groups(
+    rows: DataFrame, dim: DataFrame, id_col: str, name_col: str, prefix: str, present_in: DataFrame | None = None
+) -> DataFrame:
     """Attach ``{prefix}_gid`` and ``{prefix}_name`` to joined rows.
 
     Groups are formed over the ids present in ``rows`` only, so the shown
     name is that of the smallest id among the rows being reported.
+    ``present_in`` may name a smaller plan holding the same ids (the rows
+    before other groups were attached), so the ids are not collected from
+    a plan that already repeats the report's joins.
     """
-    present = dim.join(rows.select(id_col).distinct(), id_col, "left_semi")
+    source = rows if present_in is None else present_in
+    present = dim.join(source.select(id_col).distinct(), id_col, "left_semi")
     groups = name_groups(present, id_col, name_col).withColumnsRenamed(
         {"group_id": f"{prefix}_gid", "group_name": f"{prefix}_name"}
     )
@@ -376,9 +382,9 @@ def top_lead_actors_by_id(wh, max_order: int = 2, min_movies: int = 5, n: int =
 
 def directors_by_genre(wh, min_movies: int = 3, k: int = 3) -> DataFrame:
     """Within each genre, the top ``k`` director names by rounded mean rating (ties kept)."""
-    rows = _director_rows(wh).join(wh.bridge_movie_genres, "movie_id")
-    rows = with_name_groups(rows, wh.dim_people, "person_id", "person_name", "person")
-    rows = with_name_groups(rows, wh.dim_genres, "genre_id", "genre_name", "genre")
+    base = _director_rows(wh).join(wh.bridge_movie_genres, "movie_id")
+    rows = with_name_groups(base, wh.dim_people, "person_id", "person_name", "person")
+    rows = with_name_groups(rows, wh.dim_genres, "genre_id", "genre_name", "genre", present_in=base)
     agg = rows.groupBy("genre_gid", "genre_name", "person_gid", "person_name").agg(
         F.countDistinct("movie_id").alias("movies"),
         F.sum("vote_average").alias("_rating_sum"),
