@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.collation import collated, name_groups, name_in
 from reelhouse.functions.rounding import decimal_half_up, mean_half_up, ratio_half_up
+from reelhouse.operators.sequence import number_within_groups
 
 # Franchises followed by the running-profit report unless others are named.
 DEFAULT_FRANCHISES = (
@@ -237,15 +238,21 @@ def franchise_running_profit(wh, names=DEFAULT_FRANCHISES) -> DataFrame:
         chosen.select("collection_id"), "collection_id", "left_semi"
     )
     rows = with_name_groups(rows, chosen, "collection_id", "collection_name", "coll")
-    order = Window.partitionBy("coll_gid").orderBy(F.col("release_year").asc_nulls_first(), "movie_id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.select(
+    numbered = number_within_groups(
+        rows,
+        "coll_gid",
+        [F.col("release_year").asc_nulls_first(), F.col("movie_id").asc()],
+        "movie_number_in_franchise",
+        running_sum_of="profit",
+        running_sum_as="running_franchise_profit",
+    )
+    return numbered.select(
         F.col("coll_name").alias("collection_name"),
-        F.row_number().over(order).alias("movie_number_in_franchise"),
+        "movie_number_in_franchise",
         "title",
         "release_year",
         "profit",
-        F.sum("profit").over(running).alias("running_franchise_profit"),
+        "running_franchise_profit",
     ).orderBy("collection_name", "movie_number_in_franchise")
 
 
@@ -253,18 +260,22 @@ def sequel_rating_drift(wh) -> DataFrame:
     """Every franchise's movies in order with the rating change from the previous one."""
     rows = wh.fact_movies.join(wh.bridge_movie_collections, "movie_id")
     rows = with_name_groups(rows, wh.dim_collections, "collection_id", "collection_name", "coll")
-    order = Window.partitionBy("coll_gid").orderBy(
-        F.col("release_year").asc_nulls_first(), collated("title").asc_nulls_first(), "movie_id"
+    numbered = number_within_groups(
+        rows,
+        "coll_gid",
+        [F.col("release_year").asc_nulls_first(), collated("title").asc_nulls_first(), F.col("movie_id").asc()],
+        "sequel_no",
+        previous_of="vote_average",
+        previous_as="prev_rating",
     )
-    prev = F.lag("vote_average").over(order)
     return (
-        rows.select(
+        numbered.select(
             F.col("coll_name").alias("collection_name"),
-            F.row_number().over(order).alias("sequel_no"),
+            "sequel_no",
             "title",
             "release_year",
             "vote_average",
-            prev.alias("prev_rating"),
+            "prev_rating",
         )
         .withColumn(
             "rating_change_vs_previous",
