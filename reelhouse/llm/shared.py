@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A side of a join is broadcast up to this many rows, counted beforehand;
-#: with the few narrow columns such sides have, that is under 100 MB.
-BROADCAST_ROWS = 1_000_000
+#: A side of a join is broadcast if its files have at most this many bytes;
+#: in memory it takes about ten times as much.
+BROADCAST_BYTES = 8_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,16 +41,24 @@ class Staged:
         df.write.parquet(self.path)
         self.df = self._spark.read.schema(df.schema).parquet(self.path)
 
+    def _files(self):
+        context = self._spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path, path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def size(self) -> int:
+        """Bytes of its files."""
+        path, store = self._files()
+        return store.getContentSummary(path).getLength()
+
     def discard(self) -> None:
-        jvm = self._spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        path, store = self._files()
+        store.delete(path, True)
 
 
-def join_by_size(left: DataFrame, right: Staged, on, how: str, rows: int | None = None) -> DataFrame:
-    """Join to a staged table: a broadcast up to ``BROADCAST_ROWS`` rows, a shuffle beyond."""
-    rows = right.df.count() if rows is None else rows
-    return left.join(F.broadcast(right.df) if rows <= BROADCAST_ROWS else right.df, on, how)
+def join_by_size(left: DataFrame, right: Staged, on, how: str) -> DataFrame:
+    """Join to a staged table: a broadcast up to ``BROADCAST_BYTES`` bytes, a shuffle beyond."""
+    return left.join(F.broadcast(right.df) if right.size() <= BROADCAST_BYTES else right.df, on, how)
 
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
