@@ -140,8 +140,8 @@ def _alike_lines(lines: DataFrame) -> Staged:
     several.discard()
 
     # Bands often bring the same lines together; each set of lines is compared once.
-    sets = members.df.groupBy("band").agg(F.count("*").alias("n"), F.expr("sum(line % 4611686018427387847)").alias("sum"))
-    sets = Staged(sets.groupBy("n", "sum").agg(F.min("band").alias("band")).select("band", "n"))
+    sets = members.df.groupBy("band").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(line))").alias("all"))
+    sets = Staged(sets.groupBy("n", "all").agg(F.min("band").alias("band")).select("band", "n"))
     chosen = Staged(join_by_size(members.df, sets, "band", "inner"))
     wanted = Staged(chosen.df.select("line").distinct())
     texts = join_by_size(lines.select("line", "text"), wanted, "line", "inner").dropDuplicates(["line"])
