@@ -98,6 +98,20 @@ def _element(elem_json: Column, schema: T.StructType) -> Column:
     return F.when(is_dict, F.struct(*fields)).otherwise(F.struct(*nulls))
 
 
+def _whole_list(text: Column) -> Column:
+    """The items of a JSON list; NULL if anything follows it."""
+    kind = T.StructType([T.StructField("items", T.ArrayType(T.StringType())), T.StructField(_CORRUPT, T.StringType())])
+    options = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}
+    parsed = F.from_json(F.concat(F.lit('{"items":'), text, F.lit("}")), kind, options)
+    return F.when(parsed[_CORRUPT].isNull(), parsed["items"])
+
+
+def _odd_values(schema: T.StructType) -> str:
+    """Pattern of what JSON takes but Python or the schema may not: bare words, and text fields that hold no text."""
+    texts = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
+    return rf"""\b(?:null|true|false)\b|['"](?:{texts})['"]\s*:\s*[^'"N\s]"""
+
+
 def _element_of(schema: T.StructType):
     return lambda e: _element(e, schema)
 
@@ -171,14 +185,15 @@ def decode_literals(
     for out, (src, _schema, kind) in specs.items():
         df = _with_json_text(df, src, tmp[out] + "_json", wrap=kind == DICT)
     first = {}
-    for out, (src, _schema, kind) in specs.items():
+    for out, (src, schema, _kind) in specs.items():
         first[tmp[out] + "_c"] = _first_char(F.col(src))
-        first[tmp[out] + "_items"] = F.from_json(F.col(tmp[out] + "_json"), T.ArrayType(T.StringType()), _JSON_OPTIONS)
+        first[tmp[out] + "_items"] = _whole_list(F.col(tmp[out] + "_json"))
+        first[tmp[out] + "_odd"] = F.col(src).rlike(_odd_values(schema))
     df = df.withColumns(first).drop(*[tmp[out] + "_json" for out in specs])
 
     native = {}
     for out, (src, schema, kind) in specs.items():
-        c, items = F.col(tmp[out] + "_c"), F.col(tmp[out] + "_items")
+        c, items = F.col(tmp[out] + "_c"), F.when(~F.col(tmp[out] + "_odd"), F.col(tmp[out] + "_items"))
         if kind == LIST:
             decoded = F.when(c == "[", F.transform(items, _element_of(schema)))
             leftover = F.when(c.isin("[", "(") & decoded.isNull(), F.col(src))
@@ -208,5 +223,5 @@ def decode_literals(
         if validity:
             final[out + "_is_literal"] = F.when(left.isNull(), decoded.isNotNull()).otherwise(fallback.isNotNull())
     df = df.withColumns(final)
-    drop = [t + suffix for t in tmp.values() for suffix in ("_c", "_items", "_native", "_left")]
+    drop = [t + suffix for t in tmp.values() for suffix in ("_c", "_items", "_odd", "_native", "_left")]
     return df.drop(*drop)

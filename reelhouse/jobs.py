@@ -219,6 +219,14 @@ def franchise_rating_trend(spark, input_dir) -> DataFrame:
     return mq.franchise_rating_trend(warehouse(spark, input_dir))
 
 
+def franchise_sequel_trend(spark, input_dir) -> DataFrame:
+    return mq.franchise_sequel_trend(warehouse(spark, input_dir))
+
+
+def language_performance(spark, input_dir) -> DataFrame:
+    return mq.language_performance(warehouse(spark, input_dir))
+
+
 def platform_unmatched_by_year(spark, input_dir) -> DataFrame:
     return pq.platform_unmatched_by_year(warehouse(spark, input_dir))
 

@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.operators.checkpoint import materialize
+
 
 def number_within_groups(
     df: DataFrame,
@@ -48,9 +50,9 @@ def number_within_groups(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order).withColumn(
-        "_segment", F.spark_partition_id()
-    )
+    ranged = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order)
+    # Range borders are sampled; both uses below must see the same ones.
+    ranged = materialize(ranged.withColumn("_segment", F.spark_partition_id()))
 
     local = Window.partitionBy(group, "_segment").orderBy(*order)
     cols = {"_local_no": F.row_number().over(local)}

@@ -41,30 +41,15 @@ PRODUCER_JOB = "Producer"
 ROLE_CAST, ROLE_DIRECTOR, ROLE_PRODUCER = 0, 1, 2
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core for CPU-heavy decoding of a small input.
-
-    Only when the input has fewer partitions than the session's default
-    parallelism (a few small files) is it spread round-robin; large inputs
-    already have many splits and are left untouched, without a shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
-
-
 def decoded_movie_attributes(raw_movies: DataFrame) -> DataFrame:
     """Typed genres, companies and collection of every valid-id movie record."""
-    valid = spread(
-        raw_movies.select(
-            F.col("line_no").cast("bigint").alias("line_no"),
-            parse_movie_id("id").alias("movie_id"),
-            "genres",
-            "production_companies",
-            "belongs_to_collection",
-        ).where(F.col("movie_id").isNotNull())
-    )
+    valid = raw_movies.select(
+        F.col("line_no").cast("bigint").alias("line_no"),
+        parse_movie_id("id").alias("movie_id"),
+        "genres",
+        "production_companies",
+        "belongs_to_collection",
+    ).where(F.col("movie_id").isNotNull())
     decoded = decode_literals(
         valid,
         {
@@ -91,7 +76,6 @@ def decoded_credits(raw_credits: DataFrame, validity: bool = False) -> DataFrame
     )
     if not validity:
         rows = rows.where(F.col("movie_id").isNotNull())
-    rows = spread(rows)
     decoded = decode_literals(
         rows,
         {"cast": ("cast_text", CAST_ENTRY, LIST), "crew": ("crew_text", CREW_ENTRY, LIST)},
@@ -127,8 +111,8 @@ def _explode(df: DataFrame, keep: list[str], array: F.Column) -> DataFrame:
     """``posexplode`` that drops empty lists after exploding.
 
     An inner explode makes Spark infer a ``size(array) > 0`` filter and
-    push it below the repartition that spreads the decoding work, which
-    would decode every record twice; the outer form infers nothing.
+    push it below the decoding, which would decode every record twice; the
+    outer form infers nothing.
     """
     exploded = df.select(*keep, F.posexplode_outer(array).alias("pos", "e"))
     return exploded.where(F.col("pos").isNotNull())

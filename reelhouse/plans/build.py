@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
+from reelhouse.operators.checkpoint import materialize
 from reelhouse.operators import catalog, integrity, star
 from reelhouse.plans.warehouse import FilmWarehouse, PublishedWarehouse
 from reelhouse.sources.raw import RawInputs
@@ -66,22 +67,6 @@ def counts_frame(spark: SparkSession, counts: list[tuple[str, int]], label: str
     return spark.createDataFrame(counts, f"table_name string, {label} bigint")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint.
-
-    The checkpoint folder is the one the session names in
-    ``spark.checkpoint.dir``; on a cluster it must be shared storage.
-    """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder to replace tables in place")
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
-
-
 # --------------------------------------------------------------- movies
 
 

@@ -256,11 +256,10 @@ def franchise_running_profit(wh, names=DEFAULT_FRANCHISES) -> DataFrame:
     ).orderBy("collection_name", "movie_number_in_franchise")
 
 
-def sequel_rating_drift(wh) -> DataFrame:
-    """Every franchise's movies in order with the rating change from the previous one."""
+def _numbered_sequels(wh) -> DataFrame:
     rows = wh.fact_movies.join(wh.bridge_movie_collections, "movie_id")
     rows = with_name_groups(rows, wh.dim_collections, "collection_id", "collection_name", "coll")
-    numbered = number_within_groups(
+    return number_within_groups(
         rows,
         "coll_gid",
         [F.col("release_year").asc_nulls_first(), collated("title").asc_nulls_first(), F.col("movie_id").asc()],
@@ -268,8 +267,13 @@ def sequel_rating_drift(wh) -> DataFrame:
         previous_of="vote_average",
         previous_as="prev_rating",
     )
+
+
+def sequel_rating_drift(wh) -> DataFrame:
+    """Every franchise's movies in order with the rating change from the previous one."""
     return (
-        numbered.select(
+        _numbered_sequels(wh)
+        .select(
             F.col("coll_name").alias("collection_name"),
             "sequel_no",
             "title",
@@ -325,6 +329,35 @@ def franchise_rating_trend(wh, min_rated: int = 3) -> DataFrame:
     )
 
 
+def franchise_sequel_trend(wh, min_movies: int = 3) -> DataFrame:
+    """Per franchise, the least-squares trend of rating over sequel number.
+
+    Unrated movies keep their numbers but are not fitted; franchises with
+    fewer than ``min_movies`` rated ones are left out.
+    """
+    rated = _numbered_sequels(wh).where(F.col("vote_average").isNotNull())
+    y, x = F.col("vote_average").cast("double"), F.col("sequel_no").cast("double")
+    fitted = rated.groupBy("coll_gid", F.col("coll_name").alias("collection_name")).agg(
+        F.count("*").alias("rated_movies"),
+        F.round(F.regr_slope(y, x), 6).alias("rating_slope"),
+        F.round(F.when(F.min(y) == F.max(y), 1.0).otherwise(F.regr_r2(y, x)), 6).alias("r_squared"),
+    )
+    return fitted.where(F.col("rated_movies") >= min_movies).drop("coll_gid").orderBy("rating_slope", "collection_name")
+
+
+def language_performance(wh) -> DataFrame:
+    """Per original language: budgeted movies, mean rating, mean return and total profit."""
+    groups = budgeted(wh.fact_movies).groupBy(collated("original_language").alias("_language"))
+    totals = groups.agg(
+        F.min_by("original_language", "movie_id").alias("original_language"),
+        F.count("*").alias("movie_count"),
+        *scorecard_aggs(),
+    )
+    return totals.select(
+        "original_language", "movie_count", avg_rating().alias("avg_rating"), avg_roi().alias("avg_roi"), "total_profit"
+    ).orderBy(F.col("total_profit").desc_nulls_last(), "original_language")
+
+
 # ----------------------------------------------------------------- people
 
 

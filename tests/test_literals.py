@@ -23,6 +23,13 @@ CASES = [
     ("""[{'id': 8, 'name': 'U\\U0001f600'}]""", [(8, "U\U0001f600")]),
     ("""({'id': 9, 'name': 'tuple'},)""", []),
     ("""[{'id': 10, 'name': 'a\\\\xa0'}]""", [(10, "a\\xa0")]),
+    # Made-up faulty texts: content after the list, JSON's bare words, a number as a name.
+    ("""[{'id': 11, 'name': 'A'}] junk""", []),
+    ("""[{'id': 12, 'name': 'A'}]]""", []),
+    ("""[{'id': 13, 'name': 'A'}], [1]""", []),
+    ("""[{'id': 14, 'name': null}]""", []),
+    ("""[true]""", []),
+    ("""[{'id': 15, 'name': 5}]""", [(15, None)]),
     ("""[{'id': True, 'name': 'b'}, {'name': 'no id'}]""", [(None, "b"), (None, "no id")]),
 ]
 

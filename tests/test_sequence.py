@@ -44,3 +44,20 @@ def test_matches_plain_windows(spark, rows, parts):
     assert got.schema["running"].dataType == want.schema["running"].dataType
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
     assert got.count() == rows.count()
+
+
+def test_rows_beyond_the_range_sample(spark):
+    """Many made-up rows with a wide extra column, whose range borders Spark can only sample."""
+    rows = spark.range(400_000).select(
+        "id",
+        F.when(F.col("id") % 3 == 0, F.hash("id") % 50).otherwise(F.lit(7)).alias("grp"),
+        (F.xxhash64("id") % 1000).alias("year"),
+        F.sha2(F.col("id").cast("string"), 256).alias("extra"),
+    )
+    order = [F.col("year").asc(), F.col("id").asc()]
+    got = number_within_groups(rows, "grp", order, "no", running_sum_of="id", running_sum_as="running", partitions=8)
+    by_group = Window.partitionBy("grp").orderBy(*order)
+    want = rows.select("*", F.row_number().over(by_group).alias("no"), F.sum("id").over(by_group).alias("running"))
+    columns = ["id", "grp", "year", "extra", "no", "running"]
+    digest = [F.count("*"), F.expr("bit_xor(xxhash64(id, grp, year, extra, no, running))")]
+    assert got.select(columns).agg(*digest).first() == want.select(columns).agg(*digest).first()
