@@ -71,7 +71,8 @@ def linked_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
         if width < BITS:
             value = value.bitwiseAND(F.lit((1 << width) - 1))
         entries.append(F.struct(F.lit(number).alias("segment"), value.alias("value")))
-        zeros = [F.when(value.bitwiseAND(F.lit(1 << i)) == 0, value.bitwiseOR(F.lit(1 << i))) for i in range(width)]
+        bits = [F.shiftleft(F.lit(1).cast("bigint"), i) for i in range(width)]
+        zeros = [F.when(value.bitwiseAND(bit) == 0, value.bitwiseOR(bit)) for bit in bits]
         probes += [F.struct(F.lit(number).alias("segment"), x.alias("value")) for x in [value, *zeros]]
     table = known.select(F.col("fingerprint").alias("b"), F.inline(F.array(*entries)))
     asked = known.select(F.col("fingerprint").alias("a"), F.inline(F.array(*probes))).where("value is not null")
