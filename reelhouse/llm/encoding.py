@@ -14,8 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words a Python worker remembers before it starts afresh (about 200 MB).
-KNOWN_WORDS = 800_000
+#: Words a Python worker remembers before it starts afresh (about 120 MB).
+KNOWN_WORDS = 500_000
 
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 _WORD_START = re.compile(r" (?=\S)")

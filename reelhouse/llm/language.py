@@ -148,11 +148,10 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
             columns = [pa.array([x[k].astype(np.int32) for x in found], pa.list_(pa.int32())) for k in (0, 1)]
             yield pa.record_batch([batch["lang"], *columns], names=["lang", "buckets", "times"])
 
-    sample = labelled.where(drawn).mapInArrow(run, "lang string, buckets array<int>, times array<int>").toPandas()
-    sample = sample.sort_values("lang", kind="stable", ignore_index=True)
+    sample = labelled.where(drawn).mapInArrow(run, "lang string, buckets array<int>, times array<int>").toArrow()
     languages = sorted(sizes)
-    labels = np.array([languages.index(x) for x in sample["lang"]], np.int64)
-    counts = [(np.array(a, np.int64), np.array(b, np.float32)) for a, b in zip(sample["buckets"], sample["times"])]
+    labels = np.array([languages.index(x) for x in sample["lang"].to_pylist()], np.int64)
+    counts = [(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(sample["buckets"], sample["times"])]
     return _fit(counts, labels, languages)
 
 

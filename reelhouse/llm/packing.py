@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from reelhouse.llm.encoding import word_encoder
 
 #: Token ids that a task gathers before placing their pieces, longest first.
-GATHERED_IDS = 8_000_000
+GATHERED_IDS = 4_000_000
 
 
 class SquaresPacker:
