@@ -152,10 +152,27 @@ def catalog_quarantine(listings: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 
-def report_match_rate(match: DataFrame) -> DataFrame:
-    agg = match.agg(
-        F.count_if(F.col("movie_id").isNotNull()).alias("matched"),
-        F.count_if(F.col("movie_id").isNull()).alias("unmatched"),
+def match_counts(listings: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every listing with its number of candidate movies, ``candidates`` (NULL for none).
+
+    ``match_rows`` is how many rows :func:`title_match` has for the listing.
+    Movies are counted per key before the join, so a title shared by very
+    many movies costs one row instead of all its pairs.
+    """
+    counts = keys.groupBy("k_title", "k_year").agg(F.count("*").alias("candidates"))
+    counted = listings.join(counts, ["k_title", "k_year"], "left")
+    return counted.withColumn("match_rows", F.coalesce("candidates", F.lit(1).cast("bigint")))
+
+
+def _total(rows: str, condition: F.Column | None = None) -> F.Column:
+    counted = F.col(rows) if condition is None else F.when(condition, F.col(rows))
+    return F.coalesce(F.sum(counted), F.lit(0)).cast("bigint")
+
+
+def report_match_rate(counts: DataFrame) -> DataFrame:
+    agg = counts.agg(
+        _total("candidates").alias("matched"),
+        F.count_if(F.col("candidates").isNull()).alias("unmatched"),
     )
     return agg.select(
         "matched",
@@ -164,26 +181,26 @@ def report_match_rate(match: DataFrame) -> DataFrame:
     )
 
 
-def report_catalog_coverage(match: DataFrame) -> DataFrame:
-    return match.agg(
-        F.count("*").alias("total_rows"),
-        F.count("movie_id").alias("matched"),
-        F.count("rt_score").alias("with_rt_score"),
-        F.count("age_rating").alias("with_age_rating"),
-        F.count_if(F.col("platform_count") == 1).alias("on_one_platform"),
-        F.count_if(F.col("platform_count") >= 2).alias("on_two_or_more"),
+def report_catalog_coverage(counts: DataFrame) -> DataFrame:
+    return counts.agg(
+        _total("match_rows").alias("total_rows"),
+        _total("candidates").alias("matched"),
+        _total("match_rows", F.col("rt_score").isNotNull()).alias("with_rt_score"),
+        _total("match_rows", F.col("age_rating").isNotNull()).alias("with_age_rating"),
+        _total("match_rows", F.col("platform_count") == 1).alias("on_one_platform"),
+        _total("match_rows", F.col("platform_count") >= 2).alias("on_two_or_more"),
     )
 
 
-def report_platform_breakdown(match: DataFrame) -> DataFrame:
-    sums = match.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(label) for c, label in BREAKDOWN_LABELS])
+def report_platform_breakdown(counts: DataFrame) -> DataFrame:
+    sums = counts.agg(*[_total("match_rows", F.col(c) == 1).alias(label) for c, label in BREAKDOWN_LABELS])
     labels = [label for _, label in BREAKDOWN_LABELS]
     return sums.unpivot([], labels, "platform_name", "listings")
 
 
-def report_unmatched_sample(match: DataFrame, n: int = 10) -> DataFrame:
+def report_unmatched_sample(counts: DataFrame, n: int = 10) -> DataFrame:
     return (
-        match.where(F.col("movie_id").isNull())
+        counts.where(F.col("candidates").isNull())
         .orderBy("row_index")
         .limit(n)
         .select("row_index", "title", "release_year")

@@ -154,6 +154,14 @@ def bridge_movie_genres(attrs: DataFrame, fact: DataFrame, genres: DataFrame) ->
     return keep_parents(pairs, [(fact, "movie_id"), (genres, "genre_id")])
 
 
+def rejected_movie_genres(attrs: DataFrame, fact: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Pairs that ``bridge`` left out, and whether ``movie`` or ``genre`` is what they miss."""
+    pairs = genre_entries(attrs).select("movie_id", "genre_id").distinct()
+    left_out = pairs.join(bridge, ["movie_id", "genre_id"], "left_anti")
+    known = fact.select("movie_id", F.lit("genre").alias("missing"))
+    return left_out.join(known, "movie_id", "left").fillna("movie", ["missing"])
+
+
 # ----------------------------------------------------------- collections
 
 

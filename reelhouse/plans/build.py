@@ -137,7 +137,7 @@ def build_catalog_tables(spark: SparkSession, raw_catalog: DataFrame, out: str)
     bridge = schemas.BRIDGE_MOVIE_PLATFORMS.conform(catalog.bridge_movie_platforms(pub.fact_streaming_movies))
     counts.append(("bridge_movie_platforms", write_table(bridge, pub.path("bridge_movie_platforms"))))
 
-    match = catalog.title_match(listings, keys)
+    match = catalog.match_counts(listings, keys)
     write_table(catalog.catalog_quarantine(listings), pub.path(CATALOG_QUARANTINE))
     reports = {
         "report_match_rate": catalog.report_match_rate(match),

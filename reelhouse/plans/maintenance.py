@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators import catalog
 from reelhouse.operators.integrity import rejection_report
-from reelhouse.operators.star import credits_quarantine as quarantined_credits
 from reelhouse.plans import build
 from reelhouse.plans import movie_queries as mq
 from reelhouse.plans import platform_queries as pq
-from reelhouse.plans.warehouse import FilmWarehouse, PublishedWarehouse
+from reelhouse.plans.warehouse import FilmWarehouse, PublishedWarehouse, ReportWarehouse
 from reelhouse.sources import csv_files
 from reelhouse.sources.raw import RawInputs
 
@@ -226,10 +225,4 @@ def report_table_shapes(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows rejected by each key, foreign-key and NOT NULL rule of the build."""
-    return rejection_report(FilmWarehouse(spark, RawInputs.from_folder(spark, input_dir)))
-
-
-def credits_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Credits records that cannot contribute to the warehouse."""
-    wh = FilmWarehouse(spark, RawInputs.from_folder(spark, input_dir))
-    return quarantined_credits(wh.raw.credits, wh.fact_movies)
+    return rejection_report(ReportWarehouse(spark, RawInputs.from_folder(spark, input_dir)))

@@ -593,8 +593,8 @@ def studio_share(wh, since: int = 1980, min_share: float = 1) -> DataFrame:
     per_year = rows.where(F.col("release_year") >= since).groupBy("release_year", "company_gid", "company_name").agg(
         F.sum("profit").alias("studio_profit")
     )
-    year_total = F.sum("studio_profit").over(Window.partitionBy("release_year"))
-    out = per_year.withColumn("total_year_profit", year_total).withColumn(
+    year_totals = per_year.groupBy("release_year").agg(F.sum("studio_profit").alias("total_year_profit"))
+    out = per_year.join(year_totals, "release_year").withColumn(
         "profit_share_pct", share_pct(F.col("studio_profit"), F.col("total_year_profit"))
     )
     return (

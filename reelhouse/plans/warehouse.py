@@ -2,8 +2,8 @@
 
 :class:`FilmWarehouse` derives every table as a lazy ``DataFrame`` from
 :class:`~reelhouse.sources.raw.RawInputs`; only the return cap is
-computed eagerly (two small aggregations), because every fact row needs
-it.  :class:`PublishedWarehouse` reads the same tables back from where a
+computed eagerly, in a few small aggregations.  :class:`ReportWarehouse`
+leaves out the capped columns and with them the cap.  :class:`PublishedWarehouse` reads the same tables back from where a
 build job published them, so analytical queries run unchanged against
 either.
 """
@@ -136,6 +136,10 @@ class FilmWarehouse:
     def title_match(self) -> DataFrame:
         return catalog.title_match(self.listings, self.movie_keys)
 
+    @cached_property
+    def match_counts(self) -> DataFrame:
+        return catalog.match_counts(self.listings, self.movie_keys)
+
     @cached_property
     def fact_streaming_movies(self) -> DataFrame:
         return catalog.fact_streaming_movies(self.listings, self.movie_keys)
@@ -172,6 +176,22 @@ class FilmWarehouse:
         self._persisted.clear()
 
 
+class ReportWarehouse(FilmWarehouse):
+    """The same tables for readers that need no capped return.
+
+    ``fact_movies`` has no ``roi_capped`` and ``roi_outlier_flag``, so no
+    pass over all returns is made to find the cap.
+    """
+
+    @cached_property
+    def movie_rows(self) -> DataFrame:
+        return movies.movie_rows(self.raw.movies, self.raw.denylist, None)
+
+    @cached_property
+    def fact_movies(self) -> DataFrame:
+        return super().fact_movies.drop("roi_capped", "roi_outlier_flag")
+
+
 class PublishedWarehouse:
     """The fourteen tables as published under ``root`` (one Parquet folder each)."""
 

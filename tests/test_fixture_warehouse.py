@@ -118,7 +118,7 @@ def test_catalogue(wh):
     assert fact[2].movie_id is None and fact[2].age_rating == "All"
     assert fact[3].movie_id == 3 and fact[3].age_rating is None and fact[3].rt_score is None
     assert fact[4].movie_id == 6 and fact[4].match_status == "matched"
-    rate = catalog.report_match_rate(wh.title_match).first()
+    rate = catalog.report_match_rate(wh.match_counts).first()
     assert (rate.matched, rate.unmatched, rate.match_rate_pct) == (3, 1, 75.0)
     bridge = sorted(tuple(r) for r in wh.bridge_movie_platforms.collect())
     assert bridge == [(1, 1, 1), (1, 1, 3), (2, None, 2), (4, 6, 4)]
