@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelhouse.llm.encoding import word_encoder
+from reelhouse.llm.shared import slices
 
 #: Token ids that a task gathers before placing their pieces, longest first.
 GATHERED_IDS = 4_000_000
@@ -78,19 +79,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, size:
                 yield pa.record_batch(columns, names=names)
 
         rows, held = [], 0
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
-                    ids += end
-                    n = len(ids) // 4
-                    cuts = [0, *range(n % size or size, n + 1, size)]
-                    for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        rows.append((doc_id, piece, a, b - a, ids[4 * a : 4 * b]))
-                    held += n
-                if held > GATHERED_IDS:
-                    yield from placed(rows)
-                    rows, held = [], 0
+        for part in slices(batches):
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+                ids += end
+                n = len(ids) // 4
+                cuts = [0, *range(n % size or size, n + 1, size)]
+                for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    rows.append((doc_id, piece, a, b - a, ids[4 * a : 4 * b]))
+                held += n
+            if held > GATHERED_IDS:
+                yield from placed(rows)
+                rows, held = [], 0
         if rows:
             yield from placed(rows)
 

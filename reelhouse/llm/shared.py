@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,12 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 
 def slices(batches, rows: int = 500):
-    """Arrow batches in smaller ones, which bounds what a task holds at once."""
+    """Arrow batches in smaller ones, which bounds what a task holds at once.
+
+    A Python worker outlives its tasks, so memory that Arrow keeps for later
+    batches is given back after each.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
