@@ -18,7 +18,9 @@ from reelhouse.llm.suffixes import SuffixArray, covered
 #: Words of the passages whose cover is limited, and of the windows of ``n_repeat_words``.
 PASSAGE, WINDOW = 10, 3
 #: Largest shares of a text's words that repeated passages may cover, and the longest one may have.
-MOST_COVERED, MOST_LONGEST = 0.5, 0.35
+#: Prose hardly ever says ten words in a row again, so a tenth of a text in such passages is copied.
+#: One passage that stands twice covers twice its length; a single long copy is limited below that tenth.
+MOST_COVERED, MOST_LONGEST = 0.1, 0.04
 #: Words whose suffixes are sorted at once; a longer text is sorted alone.
 SORTED_WORDS = 400_000
 
@@ -70,7 +72,9 @@ def judge_repetition(docs: DataFrame) -> DataFrame:
     ``n_passage_words`` those in repeated passages of ``PASSAGE`` words or
     more, ``longest_repeat`` the words of the longest repeat.
     ``base_failed`` texts have under 50 words or over half of them in
-    repeated windows.  A null or empty text has no words and fails; a null
+    repeated windows.  Others are ``kept`` unless repeated passages cover
+    over ``MOST_COVERED`` of their words or the longest has over
+    ``MOST_LONGEST`` of them; repeats too short for a passage do not count.  A null or empty text has no words and fails; a null
     ``doc_id`` stays null, repeated rows are judged each, other columns are
     ignored, an empty table gives an empty one.
     """
@@ -80,7 +84,8 @@ def judge_repetition(docs: DataFrame) -> DataFrame:
         for doc_id, text, own, found in zip(ids, texts, words, _repeats(words)):
             chars, symbols, lines = _plain_counts(text or "")
             failed = len(own) < 50 or 100 * found[0] > 50 * len(own)
-            kept = not failed and found[1] <= MOST_COVERED * len(own) and found[2] <= MOST_LONGEST * len(own)
+            longest = found[2] if found[2] >= PASSAGE else 0
+            kept = not failed and found[1] <= MOST_COVERED * len(own) and longest <= MOST_LONGEST * len(own)
             rows.append((doc_id, len(own), chars, symbols, lines, *found, failed, kept))
         kinds = [pa.int64()] * 8 + [pa.bool_()] * 2
         return pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=_COLUMNS)

@@ -145,6 +145,22 @@ def test_repetition_counts(docs, by_id):
         assert row.base_failed == (len(words) < 50 or 2 * len(inside) > len(words))
 
 
+def test_repeated_passages_decide(spark):
+    def text(size, *passages):
+        """Made-up words that are all different, but for the passages, which stand twice."""
+        said = [[f"p{k}w{i}" for i in range(n)] for k, n in enumerate(passages)]
+        parts = [[f"a{k}", *words, f"b{k}", *words] for k, words in enumerate(said)]
+        words = [word for part in parts for word in part]
+        return " ".join(words + [f"w{i}" for i in range(size - len(words))])
+
+    texts = {"many short": text(400, 10, 10, 10, 10, 10), "one long": text(500, 24), "one short": text(500, 12), "phrase": text(60, 9)}
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id bigint, text string")
+    rows = repetition.judge_repetition(docs).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows)
+    assert [(r.n_passage_words, r.longest_repeat) for r in rows] == [(100, 10), (48, 24), (24, 12), (0, 9)]
+    assert dict(zip(texts, (r.kept for r in rows))) == {"many short": False, "one long": False, "one short": True, "phrase": True}
+
+
 def test_encoding_round_trips(spark, docs, by_id, out_dir):
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     for row in bpe.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json")).collect():
