@@ -28,6 +28,8 @@ SPELLINGS = {
     "whilst": "while",
     "per cent": "percent",
 }
+#: Line between the terms of a licence and its appendix.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def canonical_text(text: str = "text") -> Column:
@@ -46,9 +48,14 @@ def canonical_text(text: str = "text") -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license_id`` and ``text`` of the licences and notices that come with the library."""
+    """``license_id`` and ``text`` of the licences and notices that come with the library.
+
+    Licences with an appendix on how to apply them are often copied without
+    it, so they have a second row that ends with their terms.
+    """
     folder = files("reelhouse.llm").joinpath("license_texts")
     rows = [(x.name.removesuffix(".txt"), x.read_text("utf-8")) for x in folder.iterdir() if x.name.endswith(".txt")]
+    rows += [(name, "".join(text.partition(END_OF_TERMS)[:2])) for name, text in rows if END_OF_TERMS in text]
     return spark.createDataFrame(sorted(rows), "license_id string, text string")
 
 

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -224,6 +225,19 @@ def test_licenses(spark):
     ]
 
 
+def test_full_license_texts(spark):
+    names = ["Apache-2.0", "Artistic-1.0-Perl", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0"]
+    names += ["GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0"]
+    folder = files("reelhouse.llm").joinpath("license_texts")
+    texts = [folder.joinpath(f"{name}.txt").read_text("utf-8") for name in names]
+    assert all(len(text) > 700 for text in texts)
+    terms = texts[names.index("Apache-2.0")].partition("APPENDIX")[0]
+    docs = [*enumerate(text.replace("\n", "\n  ") for text in texts), (len(texts), terms)]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string")
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [r.license_id for r in found] == [*names, "Apache-2.0"]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     name = tokenizer_file("byte_bpe_50k.json")
