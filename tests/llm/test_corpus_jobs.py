@@ -238,6 +238,25 @@ def test_full_license_texts(spark):
     assert [r.license_id for r in found] == [*names, "Apache-2.0"]
 
 
+def test_copies_of_licenses(spark):
+    known = licenses.known_licenses(spark)
+    texts = {r.license_id: r.text for r in known.collect() if r.license_id in ("MIT", "BSD-3-Clause")}
+    mit, bsd = texts["MIT"], texts["BSD-3-Clause"]
+    body = mit[mit.index("Permission") :]
+    # Made-up copyright lines in the forms that copies have.
+    heads = ["", "The MIT License (MIT)\n\n", "Copyright (c) Example Platforms, Inc. and affiliates.\n\n"]
+    heads += ["MIT License\n\nCopyright (c) Example Corporation 2020\n", "Copyright Example, Inc. and others\n\n", "MIT License Copyright (c) 2020 Example "]
+    heads += ["Copyright (c) 2020 Example. ", "© Example\nAll rights reserved.\n"]
+    copies = [(head + body, "MIT") for head in heads]
+    copies += [(" ".join(mit.split()), "MIT"), (body.replace("above copyright", "above\ncopyright"), "MIT")]
+    named = bsd.replace("the copyright holder nor", "Example University nor").replace("THE COPYRIGHT HOLDERS AND", "THE REGENTS AND")
+    copies += [(named.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "), "BSD-3-Clause")]
+    copies += [("A story of a fox.\n" + body, None), ("MIT License", None)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(copies)], "doc_id bigint, text string")
+    found = licenses.scan_licenses(docs, known).orderBy("doc_id").collect()
+    assert [r.license_id for r in found] == [name for _, name in copies]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     name = tokenizer_file("byte_bpe_50k.json")
