@@ -25,8 +25,11 @@ SUBWORDS, BUCKETS = (3, 4), 1 << 14
 SIZE, EPOCHS, STEP, RATE = 16, 12, 32, 0.5
 #: Labelled texts learned from, for each language, as expected by the sampling.
 SAMPLE_PER_LANGUAGE = 1500
-#: Share of rightly labelled texts that calibration may reject.
-REJECTED = 0.0005
+#: Share of rightly labelled texts that calibration may reject, and further texts of each language it looks at;
+#: with four languages about ten of them fall below the threshold, enough to place it.
+REJECTED, CALIBRATED_PER_LANGUAGE = 0.0005, 5000
+#: Parts of the sample, of which one is held back from learning.
+PARTS = 5
 UNDETERMINED = "und"
 
 # ASCII letters in lower case; other ASCII characters are borders between words.
@@ -78,7 +81,10 @@ class LanguageModel:
         return powers / powers.sum(axis=1, keepdims=True)
 
 
-def _fit(counts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str]) -> LanguageModel:
+def _fit(
+    counts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str], part: int = 0
+) -> tuple[LanguageModel, np.ndarray]:
+    """The model, and the scores of those texts that it labels rightly of the held-back part."""
     random = np.random.default_rng(7)
     embeddings = random.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
     softmax = np.zeros((SIZE, len(languages)), np.float32)
@@ -91,7 +97,7 @@ def _fit(counts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, langua
         return found
 
     order = random.permutation(len(labels))
-    held, learned = order[: len(order) // 5], order[len(order) // 5 :]
+    held, learned = order[part::PARTS], np.delete(order, np.s_[part::PARTS])
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
         random.shuffle(learned)
@@ -108,6 +114,7 @@ def _fit(counts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, langua
             # A text's mean spreads its gradient thinly over many buckets; a larger rate makes up for it.
             embeddings -= 20 * rate / len(rows) * inputs.T @ back
     model = LanguageModel(languages, (embeddings @ softmax).astype(np.float64))
+    scores = np.zeros(0)
     if len(held):
         means = np.concatenate([matrix(held[i : i + 256]) @ model.weights for i in range(0, len(held), 256)])
         own = np.arange(len(held)), labels[held]
@@ -118,11 +125,8 @@ def _fit(counts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, langua
 
         model.sharpness = min((0.25, 0.5, 1.0, 2.0, 4.0, 8.0), key=loss)
         found = model.probabilities(means)
-        right = found.argmax(axis=1) == labels[held]
-        least = float(np.quantile(found.max(axis=1)[right], REJECTED)) if right.any() else 0.0
-        # Between the score of a plain guess and that of nearly all rightly labelled texts.
-        model.threshold = (1 / len(languages) + least) / 2
-    return model
+        scores = found.max(axis=1)[found.argmax(axis=1) == labels[held]]
+    return model, scores
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
@@ -130,15 +134,20 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
     About ``SAMPLE_PER_LANGUAGE`` texts of each language are drawn by a
     hash of the text; tasks count their subwords, so what reaches the
-    trainer is at most ``BUCKETS`` counts a text.  Without such rows the
+    trainer is at most ``BUCKETS`` counts a text.  Texts without a letter
+    teach nothing.  Scores below those of nearly all rightly labelled texts
+    that were held back are rejected later.  Without labelled texts the
     model knows no language.
     """
-    labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
+    labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0)))
-    share = F.create_map(*(F.lit(x) for pair in sizes.items() for x in (pair[0], SAMPLE_PER_LANGUAGE / pair[1])))
-    drawn = F.pmod(F.xxhash64("text", F.lit("drawn")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
+    languages = sorted(sizes)
+    share = F.create_map(*(F.lit(x) for pair in sizes.items() for x in (pair[0], 1_000_000 / pair[1])))[F.col("lang")]
+    place = F.pmod(F.xxhash64("text", F.lit("drawn")), F.lit(1_000_000))
+    drawn = place < share * SAMPLE_PER_LANGUAGE
+    calibrating = ~drawn & (place < share * (SAMPLE_PER_LANGUAGE + CALIBRATED_PER_LANGUAGE))
 
     def run(batches):
         for batch in slices(batches, 200):
@@ -149,10 +158,23 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
             yield pa.record_batch([batch["lang"], *columns], names=["lang", "buckets", "times"])
 
     sample = labelled.where(drawn).mapInArrow(run, "lang string, buckets array<int>, times array<int>").toArrow()
-    languages = sorted(sizes)
     labels = np.array([languages.index(x) for x in sample["lang"].to_pylist()], np.int64)
     counts = [(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(sample["buckets"], sample["times"])]
-    return _fit(counts, labels, languages)
+    model, scores = _fit(counts, labels, languages)
+
+    def scored(batches):
+        for batch in slices(batches, 200):
+            chances = model.probabilities(model.means(batch["text"].to_pylist()))
+            right = chances.argmax(axis=1) == [languages.index(x) for x in batch["lang"].to_pylist()]
+            yield pa.record_batch([pa.array(chances.max(axis=1)[right])], names=["score"])
+
+    more = labelled.where(calibrating).mapInArrow(scored, "score double").toArrow()
+    scores = np.concatenate([scores, more["score"].to_numpy()])
+    if len(scores) < 1 / REJECTED:
+        # Too few to place the threshold: each other part is held back once from a model of its own.
+        scores = np.concatenate([scores, *(_fit(counts, labels, languages, part)[1] for part in range(1, PARTS))])
+    model.threshold = float(np.quantile(scores, REJECTED, method="lower")) if len(scores) else 0.0
+    return model
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -215,6 +215,23 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert [r.lang_pred for r in rows if r not in known] == ["und"] * 3
 
 
+def test_unknown_languages_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    model = language.train_language_model(docs.where(~language.held_out()))
+    # Made-up sentences.
+    known = ["The house was large and the garden was full of flowers.", "Good morning to you", "Das Haus war groß und der Garten voller Blumen."]
+    known += ["La maison était grande et le jardin plein de fleurs."]
+    unknown = ["Wczoraj wieczorem poszliśmy do kina, żeby zobaczyć nowy film o podróży przez góry."]
+    unknown += ["Вчера вечером мы пошли в кино, чтобы посмотреть новый фильм о путешествии.", "昨日の夜、私たちは新しい映画を見に映画館へ行きました。"]
+    unknown += ["Dün akşam dağlardaki yolculuk hakkında yeni bir film izlemek için sinemaya gittik.", "xq zvkp wrtgh bnmml qqpz kjhgf dsaq wxcvb"]
+    texts = spark.createDataFrame(list(enumerate(known + unknown)), "doc_id bigint, text string")
+    rows = language.identify_language(texts, model).orderBy("doc.doc_id").collect()
+    assert [r.accepted for r in rows] == [True] * len(known) + [False] * len(unknown)
+    held = language.identify_language(docs.where(language.held_out()), model)
+    right = held.where("lang_pred = doc.lang")
+    assert right.where("not accepted").count() <= 0.005 * right.count()
+
+
 def test_licenses(spark):
     known = licenses.known_licenses(spark)
     mit = known.where("license_id = 'MIT'").first().text
