@@ -20,7 +20,8 @@ from reelhouse.llm.components import connected_components
 from reelhouse.llm.shared import Staged, join_by_size, row_key
 
 #: Characters of a shingle, and the share of all shingles of two lines that both must have.
-SHINGLE, SIMILARITY = 8, 0.8
+#: A changed character alters as many shingles as they are long, so short ones link lines from 39 characters on.
+SHINGLE, SIMILARITY = 4, 0.8
 #: Bands and hash functions in each: a pair at the limit is found with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
 #: Lines of one band value that are compared in one go; more are dealt out as pairs of blocks of this size.

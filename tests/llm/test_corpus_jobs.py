@@ -204,6 +204,15 @@ def test_one_line_of_each_group(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_short_lines_that_differ_little(spark):
+    char = "the old mill stood by the river for many years"
+    word = "every evening some children walked back from school by way of our harbour and watched big ships"
+    other = "nobody remembered who had planted the tall trees"
+    rows = [(1, f"{char}\n{word}\n{other}"), (2, char.replace("river", "rover")), (3, word.replace("back", "home")), (4, "the old barn burned down in one night last year")]
+    got = lines.keep_one_line(spark.createDataFrame(rows, "doc_id bigint, text string")).select("doc.doc_id", "n_removed")
+    assert {tuple(r) for r in got.collect()} == {(1, 0), (2, 1), (3, 1), (4, 0)}
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     model = language.train_language_model(docs.where(~language.held_out()))
