@@ -92,14 +92,20 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Data
     rows stay; a null ``doc_id`` stays null and names no group unless all
     in it are null; an empty table gives an empty one.
     """
-    rows = Staged(docs.select("doc_id", fingerprint_column("text", shingle).alias("fingerprint")))
+    return grouped_rows(docs, shingle, distance).select("doc_id", "fingerprint", "component_id")
+
+
+def grouped_rows(docs: DataFrame, shingle: int, distance: int, *carried: Column) -> DataFrame:
+    """What :func:`simhash_groups` gives, with ``carried`` columns and ``component``, which also tells groups without ids apart."""
+    rows = Staged(docs.select("doc_id", *carried, fingerprint_column("text", shingle).alias("fingerprint")))
     first = Staged(rows.df.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = connected_components(linked_fingerprints(first.df, distance))
     joined = join_by_size(first.df, links, first.df["fingerprint"] == links.df["node"], "left")
     joined = joined.withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = Staged(joined.select("fingerprint", "component").join(smallest, "component").drop("component"))
+    named = Staged(joined.select("fingerprint", "component").join(smallest, "component"))
     first.discard()
     links.discard()
     digits = F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint")
-    return join_by_size(rows.df, named, "fingerprint", "left").select("doc_id", digits, "component_id")
+    others = [name for name in rows.df.columns if name != "fingerprint"]
+    return join_by_size(rows.df, named, "fingerprint", "left").select(*others, digits, "component_id", "component")

@@ -12,6 +12,7 @@ import xxhash
 
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelhouse.llm import bpe, exact, language, licenses, lines, packing, repeats, repetition, simhash, token_files
 
 SCHEMA = "doc_id bigint, text string, lang string, key string, component string"
@@ -241,6 +242,14 @@ def test_unknown_languages_are_rejected(spark, data_dir):
     assert right.where("not accepted").count() <= 0.005 * right.count()
 
 
+def test_near_duplicates_without_ids(spark):
+    alone, copied, named = (" ".join(f"{x}{i}" for i in range(60)) for x in ("alone", "copied", "named"))
+    rows = [(None, alone), (None, copied), (None, copied), (None, named), (7, named), (8, named)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, alone), (None, copied), (7, named)], key=str)
+
+
 def test_licenses(spark):
     known = licenses.known_licenses(spark)
     mit = known.where("license_id = 'MIT'").first().text
