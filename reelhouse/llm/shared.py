@@ -36,10 +36,10 @@ class Staged:
     deletes the files once nothing reads them any more.
     """
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, compression: str = "snappy"):
         self._spark = df.sparkSession
         self.path = f"{shared_folder(self._spark)}/staged-{uuid.uuid4().hex}"
-        df.write.parquet(self.path)
+        df.write.parquet(self.path, compression=compression)
         self.df = self._spark.read.schema(df.schema).parquet(self.path)
 
     def _files(self):
