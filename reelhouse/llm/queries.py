@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, exact, language, licenses, lines, packing, repeats, repetition, simhash, token_files
+from reelhouse.llm import alignment, bpe, divergence, exact, language, licenses, lines, packing, quality, repeats
+from reelhouse.llm import repetition, simhash, token_files
 from reelhouse.llm.shared import shared_folder
 
 
@@ -86,3 +87,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good text, by a model that learned from labels not held out."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = quality.train_quality_model(docs, labels.where(~quality.held_out()))
+    return quality.score_quality(docs, model).withColumn("held_out", quality.held_out())
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in each document."""
+    return alignment.align_tokens(documents(spark, folder), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which terms each stands out."""
+    return divergence.source_divergence(documents(spark, folder))
