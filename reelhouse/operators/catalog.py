@@ -112,6 +112,11 @@ def fact_streaming_movies(listings: DataFrame, keys: DataFrame) -> DataFrame:
     shared by many movies does not fan the listing out.
     """
     firsts = listings.join(first_by_ordinal(listings, "streaming_id", "row_index"), "row_index", "left_semi")
+    return link_listings(firsts, keys)
+
+
+def link_listings(firsts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The catalogue fact from the one listing kept of each streaming id."""
     linked = firsts.join(best_movie_per_key(keys), ["k_title", "k_year"], "left")
     linked = linked.withColumn(
         "match_status", F.when(F.col("movie_id").isNotNull(), MATCHED).otherwise(UNMATCHED)

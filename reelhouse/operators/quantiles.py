@@ -6,8 +6,9 @@ percentile here first brackets the wanted order statistics with
 ``percentile_approx``; only the distinct values inside the bracket --
 about ``6 * N / accuracy`` of them, each with its count -- go through a
 final window, and one pass counts the values below the bracket.  When the
-bracket misses (it cannot, within the approximation's guarantee), the job
-falls back to Spark's exact ``percentile``.
+bracket misses (it cannot, within the approximation's guarantee), or where
+counts of values are at hand, the range that holds the wanted ranks is
+narrowed step by step over those counts.
 """
 
 from __future__ import annotations
@@ -68,12 +69,49 @@ def exact_percentile(df: DataFrame, col: str, p: float, accuracy: int = 10000) -
             if row["from"] + offset <= rank < row["upto"] + offset:
                 picks[rank] = row["v"]
     if lo_rank not in picks or hi_rank not in picks:
-        exact = values.agg(F.percentile("v", p).alias("q")).first()["q"]
-        return Percentile(exact, n)
+        return percentile_of_counts(values.groupBy("v").agg(F.count("*").alias("n")), p)
     v_lo, v_hi = picks[lo_rank], picks[hi_rank]
     return Percentile(v_lo + (h - lo_rank) * (v_hi - v_lo), n)
 
 
+#: Values that are ranked on the driver, and parts that a wider range is cut into.
+RANKED_VALUES, RANGE_PARTS = 10_000, 1_000
+
+
+def percentile_of_counts(counts: DataFrame, p: float) -> Percentile:
+    """Linearly interpolated percentile from distinct values ``v`` with their counts ``n``.
+
+    Such counts can be kept and added up as more values arrive.  Each step
+    counts the values in equal parts of the range and goes on with the part
+    that holds the wanted rank, until few enough values are left to rank.
+    """
+    ends = F.min("v").alias("low"), F.max("v").alias("high"), F.sum("n").alias("n"), F.count("*").alias("values")
+    whole = counts.agg(*ends).first()
+    if not whole["n"]:
+        return Percentile(None, 0)
+    h = p * (whole["n"] - 1)
+
+    def at(rank: int) -> float:
+        held, before = whole, 0
+        while held["values"] > RANKED_VALUES:
+            low, width = held["low"], (held["high"] / RANGE_PARTS - held["low"] / RANGE_PARTS)
+            part = F.least(F.floor((F.col("v") - low) / width), F.lit(RANGE_PARTS - 1)).alias("part")
+            inside = counts.where(F.col("v").between(low, held["high"]))
+            for held in sorted(inside.groupBy(part).agg(*ends).collect(), key=lambda row: row["low"]):
+                if before + held["n"] > rank:
+                    break
+                before += held["n"]
+        for row in sorted(counts.where(F.col("v").between(held["low"], held["high"])).collect(), key=lambda row: row["v"]):
+            before += row["n"]
+            if before > rank:
+                break
+        return row["v"]
+
+    low = at(math.floor(h))
+    high = at(math.ceil(h)) if h > math.floor(h) else low
+    return Percentile(low + (h - math.floor(h)) * (high - low), int(whole["n"]))
+
+
 def approx_percentile(df: DataFrame, col: str, p: float, accuracy: int = 10000) -> DataFrame:
     """One row ``(value, rows_used)``: an actual value of ``col`` whose rank is
     within ``N / accuracy`` of ``p * N``, and the exact count of values."""

@@ -62,6 +62,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return int(obs.get["rows"])
 
 
+def write_text(lines: DataFrame, path: str) -> int:
+    """Replace the text files at ``path`` with the column ``value``; returns the rows written."""
+    obs = Observation()
+    lines.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").text(path)
+    return int(obs.get["rows"])
+
+
+def published_table(spark: SparkSession, input_dir: str, name: str) -> str:
+    """Where a job that stores a single result keeps it."""
+    return f"{default_location(spark, 'tables', input_dir)}/{name}"
+
+
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]], label: str = "row_count") -> DataFrame:
     """A small report frame ``(table_name, <label>)`` from the counts a job observed."""
     return spark.createDataFrame(counts, f"table_name string, {label} bigint")
