@@ -24,6 +24,9 @@ from reelhouse.llm.shared import Staged, join_by_size, row_key
 SHINGLE, SIMILARITY = 4, 0.8
 #: Bands and hash functions in each: a pair at the limit is found with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
+#: Bits, one for each hash function, that two lines' sketches may differ in to be compared at all.
+#: Of lines at the limit a tenth of the bits differ, so less than one pair in a thousand is lost.
+MOST_BITS = 12
 #: Lines of one band value that are compared in one go; more are dealt out as pairs of blocks of this size.
 COMPARED = 1_000
 
@@ -57,7 +60,7 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_values(lines: Column) -> Column:
-    """The signature of each line as one number a band."""
+    """The signature of each line as one number a band, and last its sketch, one bit of each smallest value."""
 
     @F.pandas_udf(ArrayType(LongType()))
     def bands(texts: pd.Series) -> pd.Series:
@@ -73,7 +76,8 @@ def band_values(lines: Column) -> Column:
             value = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * np.ones(end - start, np.uint64)
             for row in range(ROWS):
                 value = _mixed(value * np.uint64(0x9E3779B97F4A7C15) + np.array(least[row::ROWS], np.uint64))
-            found += list((value >> np.uint64(16)).T.astype(np.int64))
+            bits = sum((row >> np.uint32(16) & np.uint32(1)).astype(np.int64) << i for i, row in enumerate(least))
+            found += list(np.vstack([(value >> np.uint64(16)).astype(np.int64), bits]).T)
             start, size = end, 0
         return pd.Series(found, dtype=object)
 
@@ -89,39 +93,48 @@ def _alike(a: np.ndarray, b: np.ndarray) -> bool:
     return both >= SIMILARITY * (small + large - both)
 
 
-def _links(lines: list[int], texts: list[str]) -> pa.RecordBatch:
+def _links(lines: list[int], texts: list[str], sketches: list[int]) -> pa.RecordBatch:
     """Links that connect all lines which alike ones connect.
 
-    A line is compared with the members of a group until one is alike, so
-    a group of many near copies costs little more than one comparison a line.
+    Shingles are compared only where sketches are near and no links connect
+    the two lines yet, so neither a group of many near copies nor one of
+    many unlike lines costs a comparison for each pair.
     """
     hashes, starts = shingle_hashes(texts)
-    sets = [np.unique(x) for x in np.split(hashes, starts[1:])]
-    groups: list[list[int]] = []
+    parts, sets = np.split(hashes, starts[1:]), {}
+
+    def shingles(i: int) -> np.ndarray:
+        if i not in sets:
+            sets[i] = np.unique(parts[i])
+        return sets[i]
+
+    bits, group = np.array(sketches, np.int64).view(np.uint64), np.arange(len(lines))
     links = []
-    for i, own in enumerate(sets):
-        near, far = [], []
-        for group in groups:
-            (near if any(_alike(own, sets[j]) for j in group) else far).append(group)
-        links += [(lines[i], lines[group[0]]) for group in near]
-        groups = [*far, [j for group in near for j in group] + [i]]
+    for i in range(1, len(lines)):
+        near = np.flatnonzero(np.bitwise_count(bits[:i] ^ bits[i]) <= MOST_BITS)
+        near = near[group[near] != group[i]]
+        while len(near):
+            j = int(near[0])
+            if _alike(shingles(i), shingles(j)):
+                links.append((lines[i], lines[j]))
+                group[group == group[j]] = group[i]
+            near = near[1:][group[near[1:]] != group[i]]
     both = np.array(links, np.int64).reshape(-1, 2)
     return pa.record_batch([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
 
 def _compared(batches):
     """Links within each run of lines of one ``bucket``."""
-    held, lines, texts = None, [], []
+    held, rows = None, []
     for batch in batches:
-        for bucket, line, text in zip(*(batch[name].to_pylist() for name in ("bucket", "line", "text"))):
-            if bucket != held and lines:
-                yield _links(lines, texts)
-                lines, texts = [], []
+        for bucket, *row in zip(*(batch[name].to_pylist() for name in ("bucket", "line", "text", "sketch"))):
+            if bucket != held and rows:
+                yield _links(*zip(*rows))
+                rows = []
             held = bucket
-            lines.append(line)
-            texts.append(text)
-    if lines:
-        yield _links(lines, texts)
+            rows.append(row)
+    if rows:
+        yield _links(*zip(*rows))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -130,10 +143,21 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.where(r"text rlike '[^ \\t-\\r]'").withColumn("line", F.xxhash64("text"))
 
 
+def _worth_comparing(members: DataFrame) -> DataFrame:
+    """``line``, ``sketch``, ``band`` and ``n`` of lines with a like sketch in their set; texts are fetched for these alone.
+
+    Sets of over ``COMPARED`` lines, which are compared in blocks, stay whole.
+    """
+    few = members.where(F.col("n") <= COMPARED).groupBy("band", "n").agg(F.collect_list(F.struct("line", "sketch")).alias("all"))
+    near = lambda x, y: (x["line"] != y["line"]) & (F.bit_count(x["sketch"].bitwiseXOR(y["sketch"])) <= MOST_BITS)
+    few = few.select("band", "n", F.inline(F.filter("all", lambda x: F.exists("all", lambda y: near(x, y)))))
+    return members.where(F.col("n") > COMPARED).select("line", "sketch", "band", "n").union(few.select("line", "sketch", "band", "n"))
+
+
 def _alike_lines(lines: DataFrame) -> Staged:
     """``node`` and ``component`` of lines that are connected by alike ones."""
     signed = Staged(lines.select("line", band_values("text").alias("bands")))
-    entries = signed.df.select("line", F.explode("bands").alias("band"))
+    entries = signed.df.select("line", F.col("bands")[BANDS].alias("sketch"), F.explode(F.slice("bands", 1, BANDS)).alias("band"))
     several = entries.groupBy("band").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
     several = Staged(several.select("band"))
     members = Staged(join_by_size(entries, several, "band", "inner").distinct())
@@ -143,13 +167,13 @@ def _alike_lines(lines: DataFrame) -> Staged:
     # Bands often bring the same lines together; each set of lines is compared once.
     sets = members.df.groupBy("band").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(line))").alias("all"))
     sets = Staged(sets.groupBy("n", "all").agg(F.min("band").alias("band")).select("band", "n"))
-    chosen = Staged(join_by_size(members.df, sets, "band", "inner"))
+    chosen = Staged(_worth_comparing(join_by_size(members.df, sets, "band", "inner")))
     wanted = Staged(chosen.df.select("line").distinct())
     texts = join_by_size(lines.select("line", "text"), wanted, "line", "inner").dropDuplicates(["line"])
     blocks = F.ceil(F.col("n") / COMPARED).cast("int")
-    dealt = chosen.df.select("line", "band", blocks.alias("blocks")).withColumn("block", F.expr("pmod(hash(line), blocks)"))
+    dealt = chosen.df.select("line", "sketch", "band", blocks.alias("blocks")).withColumn("block", F.expr("pmod(hash(line), blocks)"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    dealt = dealt.select("line", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"))
+    dealt = dealt.select("line", "sketch", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"))
     buckets = dealt.join(texts, "line").repartition("bucket").sortWithinPartitions("bucket", "line")
     result = connected_components(buckets.mapInArrow(_compared, "a bigint, b bigint"))
     for table in (members, sets, chosen, wanted):

@@ -175,7 +175,10 @@ def test_encoding_round_trips(spark, docs, by_id, out_dir):
     ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in by_id.items()}
     token_files.write_token_files(docs, name, f"{out_dir}/tokens")
     start = 0
-    for row in token_files.read_token_files(spark, f"{out_dir}/tokens").orderBy("start").collect():
+    rows = token_files.read_token_files(spark, f"{out_dir}/tokens").orderBy("start").collect()
+    some = token_files.read_documents(spark, f"{out_dir}/tokens", [0, 3, 17, 40, 99_999]).collect()
+    assert sorted(some) == sorted(row for row in rows if row.doc_id in (0, 3, 17, 40))
+    for row in rows:
         assert (row.start, row.n_tokens) == (start, len(row.ids) // 4)
         assert np.frombuffer(row.ids, "<u4").tolist() == [*ids.get(row.doc_id, []), 0]
         start += row.n_tokens
@@ -196,6 +199,13 @@ def test_encoding_round_trips(spark, docs, by_id, out_dir):
         assert end <= 64
 
 
+def test_boundaries():
+    rng = np.random.default_rng(9)
+    for values in ([0], [5, 5, 5], np.cumsum(rng.integers(0, 3000, 5000)), np.cumsum(rng.integers(0, 2, 2000))):
+        code = token_files.EliasFano.encode(np.array(values))
+        assert code.values().tolist() == list(values) == [code.select(i) for i in range(len(values))]
+
+
 def test_one_line_of_each_group(spark):
     base = "the quick brown fox jumps over the lazy dog near the old river bank at dawn while birds sing and boats drift slowly downstream"
     near = base.replace("dawn", "dusk")
@@ -205,6 +215,25 @@ def test_one_line_of_each_group(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_links_of_lines_against_all_pairs(spark):
+    """Made-up lines and changed copies of them: nearly all alike pairs are found, and no others."""
+    rng = random.Random(12)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(400)]
+    made = [" ".join(rng.choice(words) for _ in range(rng.randint(5, 25))) for _ in range(400)]
+    made += [line.replace(line.split()[1], rng.choice(words), 1) for line in made]
+    made = sorted(set(made))
+    sets = [{line[i : i + lines.SHINGLE] for i in range(len(line) - lines.SHINGLE + 1)} for line in made]
+    pairs = [(i, j) for j in range(len(made)) for i in range(j) if len(sets[i] & sets[j]) >= lines.SIMILARITY * len(sets[i] | sets[j])]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
+    table = lines._lines(docs)
+    named = {r.text: r.line for r in table.collect()}
+    component = {r.node: r.component for r in lines._alike_lines(table).df.collect()}
+    together = [component.get(named[made[i]], i) == component.get(named[made[j]], j) for i, j in pairs]
+    assert len(pairs) > 200 and sum(together) >= 0.98 * len(pairs)
+    alike = {named[made[i]] for pair in pairs for i in pair}
+    assert set(component) <= alike
+
+
 def test_short_lines_that_differ_little(spark):
     char = "the old mill stood by the river for many years"
     word = "every evening some children walked back from school by way of our harbour and watched big ships"
@@ -250,6 +279,24 @@ def test_near_duplicates_without_ids(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, alone), (None, copied), (7, named)], key=str)
 
 
+def test_pipeline_stages(spark, data_dir, out_dir):
+    extra = "doc_id as _rows", "'a' as _text", "1 as `key`", "source as doc", "'b' as n_removed", "'c' as found"
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").selectExpr("*", *extra)
+    before = {r.doc_id: r for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, "").write.parquet(f"{out_dir}/{name}")
+        after = spark.read.parquet(f"{out_dir}/{name}")
+        assert after.columns == docs.columns
+        rows = {r.doc_id: r for r in after.collect()}
+        assert 0 < len(rows) == after.count() and set(rows) <= set(before), name
+        for doc_id, row in rows.items():
+            same = row.text == before[doc_id].text or name in ("line dedup", "repeated passages")
+            assert same and row.asDict() | {"text": None} == before[doc_id].asDict() | {"text": None}, name
+        docs, before = after, rows
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").groupBy("doc_id").count()
+    assert {r.doc_id for r in packed.collect()} == set(before)
+
+
 def test_licenses(spark):
     known = licenses.known_licenses(spark)
     mit = known.where("license_id = 'MIT'").first().text
