@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
-#: Words a Python worker remembers before it starts afresh (about 120 MB).
-KNOWN_WORDS = 500_000
+#: Words a task remembers before it starts afresh (about 120 MB), and words encoded in one call.
+KNOWN_WORDS, CALLED_WORDS = 500_000, 200
 
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 _WORD_START = re.compile(r" (?=\S)")
@@ -57,7 +58,9 @@ class WordEncoder:
         new = list(set().union(*(words[1:] for words in texts)).difference(self._later))
         if not new:
             return
-        ids = self._encode(" " + " ".join(new))
+        calls = [" " + " ".join(new[i : i + CALLED_WORDS]) for i in range(0, len(new), CALLED_WORDS)]
+        found = self._tokenizer.encode_batch_fast(calls, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), "<u4")
         ends = np.cumsum([len(word.encode()) + 1 for word in new])
         at = np.searchsorted(np.cumsum(self.byte_lengths[ids]), ends) + 1
         data, start = ids.tobytes(), 0
@@ -65,6 +68,10 @@ class WordEncoder:
             self._later[word] = data[start:end]
             start = end
 
+    def forget(self) -> None:
+        """Give back the memory of all words, for what runs next in this Python worker."""
+        self._first, self._later = {}, {}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
         whole, cut = {}, {}
@@ -86,5 +93,5 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each file in a Python worker, kept between its tasks."""
+    """One encoder for each file in a Python worker, kept between its tasks, which forget their words."""
     return WordEncoder(path)

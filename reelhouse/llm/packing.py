@@ -90,6 +90,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, size:
             if held > GATHERED_IDS:
                 yield from placed(rows)
                 rows, held = [], 0
+        encoder.forget()
         if rows:
             yield from placed(rows)
 

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.encoding import word_encoder
-from reelhouse.llm.shared import slices
+from reelhouse.llm.shared import Staged, join_by_size, slices
 
 #: Ids after which a block is written out; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
 _SAMPLE = 64
 
 BLOCK_SCHEMA = (
-    "shard int, block int, doc_ids array<bigint>, n_ids bigint, id_bytes int, ids binary,"
+    "shard int, first bigint, doc_ids array<bigint>, n_ids bigint, id_bytes int, ids binary,"
     " low_bits int, low binary, high binary"
 )
 
@@ -85,12 +85,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
         encoder, shard = word_encoder(tokenizer_file), TaskContext.get().partitionId()
         width = "<u2" if max(end_id, len(encoder.byte_lengths) - 1) < 1 << 16 else "<u4"
-        end, doc_ids, ids, block = np.array([end_id], width).tobytes(), [], [], 0
+        end, doc_ids, ids, first = np.array([end_id], width).tobytes(), [], [], 0
 
         def written():
             size = int(width[2])
             ends = EliasFano.encode(np.cumsum([len(x) // size for x in ids]))
-            row = [shard, block, doc_ids, sum(map(len, ids)) // size, size, b"".join(ids)]
+            row = [shard, first, doc_ids, sum(map(len, ids)) // size, size, b"".join(ids)]
             columns = zip(row + [ends.low_bits, ends.low, ends.high], schema)
             return pa.record_batch([pa.array([x], field.type) for x, field in columns], schema=schema)
 
@@ -102,12 +102,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
                 held += len(ids[-1])
                 if held >= BLOCK_IDS * len(end):
                     yield written()
-                    doc_ids, ids, block, held = [], [], block + 1, 0
+                    doc_ids, ids, first, held = [], [], first + held // len(end), 0
         if ids:
             yield written()
+        encoder.forget()
 
     schema = pa.schema(
-        [("shard", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("n_ids", pa.int64())]
+        [("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_ids", pa.int64())]
         + [("id_bytes", pa.int32()), ("ids", pa.binary()), ("low_bits", pa.int32())]
         + [("low", pa.binary()), ("high", pa.binary())]
     )
@@ -115,18 +116,46 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     ordered.mapInArrow(run, BLOCK_SCHEMA).write.parquet(path)
 
 
+def _placed_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Blocks with ``start``, the ids of the whole corpus before them.
+
+    A block knows the ids before it in its shard, so all that has to be
+    added up is one total for each shard.
+    """
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    totals = blocks.groupBy("shard").agg(F.max(F.col("first") + F.col("n_ids")).alias("n"))
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = Staged(totals.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
+    return join_by_size(blocks, shards, "shard", "inner").withColumn("start", F.col("first") + F.col("before"))
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids`` of some documents, without decoding the others' places."""
+    wanted = set(doc_ids)
+
+    def run(batches):
+        for batch in slices(batches, 1):
+            row = batch.to_pylist()[0]
+            ends, size = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"]), row["id_bytes"]
+            found = []
+            for i in (i for i, doc_id in enumerate(row["doc_ids"]) if doc_id in wanted):
+                first, last = ends.select(i - 1) if i else 0, ends.select(i)
+                ids = np.frombuffer(row["ids"][first * size : last * size], f"<u{size}").astype("<u4").tobytes()
+                found.append((row["doc_ids"][i], row["start"] + first, last - first, ids))
+            kinds = pa.int64(), pa.int64(), pa.int64(), pa.binary()
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*found), kinds)]
+            yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
+
+    asked = F.array(*(F.lit(doc_id).cast("bigint") for doc_id in wanted)) if wanted else F.array().cast("array<bigint>")
+    blocks = _placed_blocks(spark, path).where(F.arrays_overlap("doc_ids", asked))
+    return blocks.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of each document.
 
     ``start`` counts the ids of all documents before it in the whole corpus.
     """
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    sizes = blocks.select("shard", "block", "n_ids")
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = sizes.groupBy("shard").agg(F.sum("n_ids").alias("n")).withColumn("shard_start", F.sum("n").over(before))
-    within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("block_start", F.sum("n_ids").over(within)).join(shards, "shard")
-    start = F.coalesce("shard_start", F.lit(0)) + F.coalesce("block_start", F.lit(0))
 
     def run(batches):
         for batch in slices(batches, 1):
@@ -139,5 +168,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             columns.append(pa.array(texts, pa.binary()))
             yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
-    placed = blocks.join(starts.select("shard", "block", start.alias("start")), ["shard", "block"])
-    return placed.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return _placed_blocks(spark, path).mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
