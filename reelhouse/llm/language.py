@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ REJECTED, CALIBRATED_PER_LANGUAGE = 0.0005, 5000
 #: Parts of the sample, of which one is held back from learning.
 PARTS = 5
 UNDETERMINED = "und"
+_FOUND = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("accepted", BooleanType())])
 
 # ASCII letters in lower case; other ASCII characters are borders between words.
 _LETTERS = np.full(256, 32, np.uint8)
@@ -190,20 +192,23 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no language.  Repeated rows stay; an empty table gives an empty one.
     """
 
-    def run(batches):
-        for batch in slices(batches, 200):
-            texts = batch["readable"].to_pylist()
-            found = [(UNDETERMINED, 0.0, False)] * len(texts)
-            asked = [i for i, text in enumerate(texts) if text is not None] if model.languages else []
+    # Only the texts go to Python; all other columns wait for the result in the JVM.
+    @F.pandas_udf(_FOUND)
+    def identified(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for start in range(0, len(texts), 200):
+            part = texts.iloc[start : start + 200].tolist()
+            rows = [(UNDETERMINED, 0.0, False)] * len(part)
+            asked = [i for i, text in enumerate(part) if text is not None] if model.languages else []
             if asked:
-                chances = model.probabilities(model.means([texts[i] for i in asked]))
+                chances = model.probabilities(model.means([part[i] for i in asked]))
                 for i, best, score in zip(asked, chances.argmax(axis=1).tolist(), chances.max(axis=1).tolist()):
-                    found[i] = model.languages[best], score, score >= model.threshold
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.string(), pa.float64(), pa.bool_()))]
-            yield pa.record_batch([batch["doc"], *columns], names=["doc", "lang_pred", "score", "accepted"])
-
-    readable = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("readable")
-    whole = docs.select(F.struct("*").alias("doc"), readable)
-    fields = [("lang_pred", StringType()), ("score", DoubleType()), ("accepted", BooleanType())]
-    schema = StructType([whole.schema["doc"], *(StructField(name, kind) for name, kind in fields)])
-    return whole.mapInArrow(run, schema)
+                    rows[i] = model.languages[best], score, score >= model.threshold
+            found += rows
+        pa.default_memory_pool().release_unused()
+        return pd.DataFrame(found, columns=_FOUND.names)
+
+    # Spark would run it once more for each filter on its result if it could move it.
+    identified = identified.asNondeterministic()
+    readable = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    return docs.select(F.struct("*").alias("doc"), identified(readable).alias("found")).select("doc", "found.*")
