@@ -221,6 +221,11 @@ def _windows_of(batches):
         yield pa.record_batch([*spans.columns, pa.array(windows)], names=[*spans.schema.names, "window"])
 
 
+def _matched(left: DataFrame, right: Staged, on, how: str) -> DataFrame:
+    """Join what grows with the corpus on both sides: by sorting, at every size."""
+    return left.join(right.df.hint("merge"), on, how)
+
+
 def repeated_passages(docs: DataFrame, indexed_strings: int = INDEXED_STRINGS) -> Staged:
     """``key`` (see ``row_key``) and ``spans`` (``place``, ``length`` in bytes) of texts with repeats.
 
@@ -232,7 +237,7 @@ def repeated_passages(docs: DataFrame, indexed_strings: int = INDEXED_STRINGS) -
     stretches = Staged(texts.mapInArrow(_stretches_of, schema))
     counts = stretches.df.groupBy("hash").agg(F.count("*").alias("n"), F.min("string").alias("a"), F.max("string").alias("b"))
     repeated = Staged(counts.where("n > 1").select("hash", F.expr("a <> b").alias("differ")))
-    hits = Staged(join_by_size(stretches.df, repeated, "hash", "inner"))
+    hits = Staged(_matched(stretches.df, repeated, "hash", "inner"))
     stretches.discard()
     repeated.discard()
 
@@ -244,7 +249,7 @@ def repeated_passages(docs: DataFrame, indexed_strings: int = INDEXED_STRINGS) -
     wide = Staged(wide.select("hash", F.lit(True).alias("wide")))
     named = strings.df.groupBy("key").agg(F.collect_list(F.struct("hash", "string", "at", "windows")).alias("strings"))
     named = Staged(named)
-    found = join_by_size(texts, named, "key", "inner").select("text", "strings")
+    found = _matched(texts, named, "key", "inner").select("text", "strings")
     found = Staged(found.mapInArrow(_cut_out, "hash bigint, string bigint, data binary"))
     told = join_by_size(found.df, wide, "hash", "left")
     few, many = told.where("wide is null").drop("wide"), told.where("wide").drop("wide")
@@ -259,7 +264,7 @@ def repeated_passages(docs: DataFrame, indexed_strings: int = INDEXED_STRINGS) -
     parts = Staged(parts.agg(F.collect_set(F.struct("place", "length")).alias("parts")))
 
     same = hits.df.where("not differ").select("key", F.col("at").alias("place"), F.expr(f"windows + {LENGTH - 1}").alias("length"))
-    partly = join_by_size(hits.df.where("differ"), parts, ["hash", "string"], "inner").select("key", "at", F.inline("parts"))
+    partly = _matched(hits.df.where("differ"), parts, ["hash", "string"], "inner").select("key", "at", F.inline("parts"))
     spans = same.union(partly.select("key", F.expr("at + place"), "length")).groupBy("key")
     result = Staged(spans.agg(F.collect_set(F.struct("place", "length")).alias("spans")))
     for table in (hits, strings, wide, named, found, parts):
@@ -294,7 +299,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spans = repeated_passages(docs)
     keyed = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
-    joined = join_by_size(keyed, spans, "key", "left")
+    joined = _matched(keyed, spans, "key", "left")
     text = F.when(F.col("spans").isNotNull(), F.col("doc.text"))
     cut = joined.select("doc", _without(text, F.col("spans.place"), F.col("spans.length")).alias("cut"))
     whole = F.coalesce("doc.text", F.lit("")).cast("binary")
