@@ -17,12 +17,14 @@ BROADCAST_BYTES = 8_000_000
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors see, from ``spark.checkpoint.dir``.
 
-    Where the setting is missing (a local session) the context's own
-    checkpoint folder is used, or a temporary one is made for it.
+    Where the setting is missing the context's own checkpoint folder is
+    used; a local session without one gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
