@@ -107,9 +107,9 @@ def _whole_list(text: Column) -> Column:
 
 
 def _odd_values(schema: T.StructType) -> str:
-    """Pattern of what JSON takes but Python or the schema may not: bare words, and text fields that hold no text."""
+    """Pattern of what JSON takes but Python or the schema may not: bare words, text fields that hold no text, and ``\\/``."""
     texts = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
-    return rf"""\b(?:null|true|false)\b|['"](?:{texts})['"]\s*:\s*[^'"N\s]"""
+    return rf"""\\/|\b(?:null|true|false)\b|['"](?:{texts})['"]\s*:\s*[^'"N\s]"""
 
 
 def _element_of(schema: T.StructType):

@@ -30,6 +30,7 @@ CASES = [
     ("""[{'id': 14, 'name': null}]""", []),
     ("""[true]""", []),
     ("""[{'id': 15, 'name': 5}]""", [(15, None)]),
+    ("""[{'id': 16, 'name': 'AC\\/DC'}]""", [(16, "AC\\/DC")]),
     ("""[{'id': True, 'name': 'b'}, {'name': 'no id'}]""", [(None, "b"), (None, "no id")]),
 ]
 
