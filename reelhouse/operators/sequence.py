@@ -91,3 +91,19 @@ def number_within_groups(
         out[running_sum_as] = F.when(~both_null, total.cast(df.schema[running_sum_of].dataType))
     helper = ["_segment", "_local_no", "_local_prev", "_local_sum", "_rows_before", "_last_before", "_sum_before"]
     return joined.withColumns(out).drop(*helper)
+
+
+def with_trailing_sums(
+    numbered: DataFrame, group: str, number: str, value: str, rows: int, sum_as: str, count_as: str
+) -> DataFrame:
+    """Add sum and count of the non-null values of ``value`` over a row and the ``rows - 1`` before it.
+
+    ``number`` is the row's position within its group, as
+    :func:`number_within_groups` gives it.  Each value is sent to the
+    positions whose frame it lies in and added up there, so a group of any
+    size is spread over all tasks.  The group must not be NULL.
+    """
+    reached = F.explode(F.sequence(F.col(number), F.col(number) + F.lit(rows - 1))).alias(number)
+    sums = numbered.where(F.col(value).isNotNull()).select(group, reached, value).groupBy(group, number)
+    sums = sums.agg(F.sum(value).alias(sum_as), F.count(value).alias(count_as))
+    return numbered.join(sums, [group, number], "left").fillna(0, [count_as])

@@ -39,6 +39,8 @@ FOUNDATIONS = {
 }
 RETURN_COUNTS = "return_counts"
 CHANGES = "delivery_changes"
+#: Where tables lie that a version shares with earlier ones.
+TAKEN_OVER = "tables_taken_over"
 
 
 class VersionedWarehouse:
@@ -69,13 +71,36 @@ class VersionedWarehouse:
     def current(self) -> PublishedWarehouse | None:
         """The tables as of the last merge that was completed."""
         found = self.published()
-        return PublishedWarehouse(self.spark, found[-1][2]) if found else None
+        if not found:
+            return None
+        folder, elsewhere = found[-1][2], {}
+        path, store = self._store(f"{folder}/{TAKEN_OVER}")
+        if store.exists(path):
+            taken = self.spark.read.parquet(f"{folder}/{TAKEN_OVER}").collect()
+            elsewhere = {row["table_name"]: f"{self.root}/{row['place']}" for row in taken}
+        return PublishedWarehouse(self.spark, folder, elsewhere)
 
     def new_folder(self, delivery: str) -> str:
-        """Where the next version goes, apart from what a stopped merge has left."""
+        """Where the next version goes, apart from what a stopped merge has left.
+
+        Versions that no delivery leads to have a name that begins with ``+``, as no delivery's may.
+        """
         found = self.published()
         return f"{self.root}/version={found[-1][0] + 1 if found else 1:06d}~{delivery}~{uuid.uuid4().hex[:12]}"
 
+    def take_over(self, folder: str, source: PublishedWarehouse) -> None:
+        """Let a new version share all tables of ``source`` that it has none of its own for, without copying them."""
+        own, store = self._store(folder)
+        written = {status.getPath().getName() for status in store.listStatus(own)}
+        places = dict(source.elsewhere)
+        for status in store.listStatus(self._store(source.root)[0]):
+            name = status.getPath().getName()
+            if status.isDirectory() and name != TAKEN_OVER:
+                places[name] = source.path(name)
+        rows = [(name, path.removeprefix(f"{self.root}/")) for name, path in places.items() if name not in written]
+        if rows:
+            write_table(self.spark.createDataFrame(rows, "table_name string, place string"), f"{folder}/{TAKEN_OVER}")
+
     def publish(self, folder: str) -> None:
         """Make a version current by one new file."""
         path, store = self._store(f"{folder}/{MARKER}")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators import catalog
 from reelhouse.operators.integrity import rejection_report
+from reelhouse.operators.layout import with_curve_position
 from reelhouse.plans import build
 from reelhouse.plans import movie_queries as mq
 from reelhouse.plans import platform_queries as pq
+from reelhouse.plans.deliveries import VersionedWarehouse
 from reelhouse.plans.warehouse import FilmWarehouse, PublishedWarehouse, ReportWarehouse
 from reelhouse.sources import csv_files
 from reelhouse.sources.raw import RawInputs
@@ -55,24 +57,23 @@ def warehouse_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: st
 
 # ---------------------------------------------------------------- layout
 
-# File layout of the facts: partition folders for a low-cardinality
-# column, then rows sorted so Parquet min/max statistics of each row group
-# let filters on the sort columns skip row groups.
-MOVIE_LAYOUT = {"partition_by": ["release_year"], "sort_by": ["original_language", "profit", "roi_clean"]}
-CATALOG_LAYOUT = {"partition_by": ["match_status"], "sort_by": ["release_year", "movie_id"]}
+# File layout of the facts: a partition folder for each value of the first
+# column, rows sorted by the second, and within its values laid out so that
+# the range of each remaining column is narrow in every row group.
+MOVIE_LAYOUT = {"partition_by": "release_year", "sort_by": ["original_language"], "near_by": ["profit", "roi_clean"]}
+CATALOG_LAYOUT = {"partition_by": "match_status", "sort_by": [], "near_by": ["release_year", "movie_id"]}
 
 
-def write_clustered(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str]) -> int:
-    """Partition by ``partition_by`` and sort each file by ``sort_by``.
+def write_clustered(df: DataFrame, path: str, partition_by: str, sort_by: list[str], near_by: list[str]) -> int:
+    """Replace the table at ``path`` with ``df`` in the given layout; returns the rows written.
 
-    Rows are first range-partitioned on the partition and sort columns, so
-    each task writes few partition folders and its files cover narrow
-    ranges of the sort columns.
+    Tasks take ranges over all layout columns, so a value that many rows
+    share is written by several tasks.
     """
-    laid_out = df.repartitionByRange(*[F.col(c) for c in partition_by + sort_by[:1]]).sortWithinPartitions(
-        *(partition_by + sort_by)
-    )
-    return build.write_table(laid_out, path, partition_by=partition_by)
+    placed = with_curve_position(build.materialize(df), near_by, "_position")
+    order = [partition_by, *sort_by, "_position"]
+    laid_out = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_position")
+    return build.write_table(laid_out, path, partition_by=[partition_by])
 
 
 def publish_clustered_warehouse(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,54 +104,46 @@ MOVIE_BRIDGES = (
 )
 
 
-def merge_denylist(spark: SparkSession, pub: PublishedWarehouse, denylist: DataFrame) -> DataFrame:
-    """Delete deny-listed movies from a published warehouse, in place.
+def merge_denylist(warehouse: VersionedWarehouse, denylist: DataFrame) -> DataFrame:
+    """Delete deny-listed movies from the current version of a warehouse.
 
-    Children are rewritten before the fact: a run stopped midway leaves
-    the movie in the fact, so the next run finds it again and finishes
-    the job; a run after a complete one finds nothing and changes nothing.
-    Returns, per deleted movie, the bridge rows removed and catalogue
-    titles unlinked.
+    Movies go with their rows in the movie bridges; catalogue titles lose
+    their link.  The changed tables form a new version, which takes the
+    others over from where they are.  It becomes current in one step, so a
+    run that stops midway changes nothing; where no deny-listed movie is
+    left, no version is made.  Returns, per deleted movie, the bridge rows
+    removed and catalogue titles unlinked.
     """
+    pub = warehouse.current()
+    if pub is None:
+        raise ValueError(f"no published warehouse under {warehouse.root}")
     ids = denylist.select(F.col("movie_id").cast("bigint").alias("movie_id")).distinct()
-    present = pub.fact_movies.select("movie_id").join(ids, "movie_id", "left_semi")
-    targets = build.materialize(present)
-
-    bridge_counts = [
-        pub.table(name).join(targets, "movie_id", "left_semi").groupBy("movie_id").agg(F.count("*").alias("n"))
-        for name in MOVIE_BRIDGES
-    ]
-    removed = reduce(DataFrame.unionByName, bridge_counts).groupBy("movie_id").agg(
-        F.sum("n").alias("bridge_rows_removed")
-    )
-    cleared = (
-        pub.fact_streaming_movies.join(targets, "movie_id", "left_semi")
-        .groupBy("movie_id")
-        .agg(F.count("*").alias("catalog_links_cleared"))
-    )
-    result = build.materialize(
-        targets.join(removed, "movie_id", "left")
-        .join(cleared, "movie_id", "left")
-        .select(
-            "movie_id",
-            F.coalesce("bridge_rows_removed", F.lit(0)).cast("bigint").alias("bridge_rows_removed"),
-            F.coalesce("catalog_links_cleared", F.lit(0)).cast("bigint").alias("catalog_links_cleared"),
-        )
-    )
-
-    hit = F.col("_target").isNotNull()
+    targets = build.materialize(pub.fact_movies.select("movie_id").join(ids, "movie_id", "left_semi"))
+
+    hits = [targets.select("movie_id", F.lit(0).alias("in_bridge"), F.lit(0).alias("in_catalog"))]
+    for name in (*MOVIE_BRIDGES, "fact_streaming_movies"):
+        linked = int(name == "fact_streaming_movies")
+        rows = pub.table(name).join(targets, "movie_id", "left_semi")
+        hits.append(rows.select("movie_id", F.lit(1 - linked).alias("in_bridge"), F.lit(linked).alias("in_catalog")))
+    sums = F.sum("in_bridge").alias("bridge_rows_removed"), F.sum("in_catalog").alias("catalog_links_cleared")
+    result = build.materialize(reduce(DataFrame.union, hits).groupBy("movie_id").agg(*sums))
+    if targets.isEmpty():
+        return result
+
+    new = PublishedWarehouse(pub.spark, warehouse.new_folder("+denylist"))
     tagged = targets.select(F.col("movie_id").alias("_target"))
     for name in ("fact_streaming_movies", "bridge_movie_platforms"):
         df = pub.table(name)
         df = df.join(tagged, df["movie_id"] == tagged["_target"], "left")
-        updates = {"movie_id": F.when(hit, F.lit(None).cast("int")).otherwise(F.col("movie_id"))}
+        hit = F.col("_target").isNotNull()
+        updates = {"movie_id": F.when(~hit, F.col("movie_id"))}
         if name == "fact_streaming_movies":
             updates["match_status"] = F.when(hit, F.lit(catalog.UNMATCHED)).otherwise(F.col("match_status"))
-        fixed = schemas.SPECS[name].conform(df.withColumns(updates))
-        build.write_table(build.materialize(fixed), pub.path(name))
+        build.write_table(schemas.SPECS[name].conform(df.withColumns(updates)), new.path(name))
     for name in MOVIE_BRIDGES + ("fact_movies",):
-        kept = pub.table(name).join(targets, "movie_id", "left_anti")
-        build.write_table(build.materialize(kept), pub.path(name))
+        build.write_table(pub.table(name).join(targets, "movie_id", "left_anti"), new.path(name))
+    warehouse.take_over(new.root, pub)
+    warehouse.publish(new.root)
     return result
 
 
@@ -158,10 +151,12 @@ def apply_movie_denylist(spark: SparkSession, input_dir: str, output_dir: str |
     """Publish the warehouse without a deny-list, then merge the deny-list into it."""
     out = output_dir or build.default_location(spark, "apply_movie_denylist", input_dir)
     raw = RawInputs.from_folder(spark, input_dir).checked()
-    unfiltered = raw.without_denylist()
-    build.build_movie_tables(FilmWarehouse(spark, unfiltered), out)
-    build.build_catalog_tables(spark, raw.catalog, out)
-    return merge_denylist(spark, PublishedWarehouse(spark, out), raw.denylist)
+    warehouse = VersionedWarehouse(spark, out)
+    folder = warehouse.new_folder("+rebuild")
+    build.build_movie_tables(FilmWarehouse(spark, raw.without_denylist()), folder)
+    build.build_catalog_tables(spark, raw.catalog, folder)
+    warehouse.publish(folder)
+    return merge_denylist(warehouse, raw.denylist)
 
 
 # ------------------------------------------------------------ report run

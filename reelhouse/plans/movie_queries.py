@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.collation import collated, name_groups, name_in
 from reelhouse.functions.rounding import decimal_half_up, mean_half_up, ratio_half_up
-from reelhouse.operators.sequence import number_within_groups
+from reelhouse.operators.sequence import number_within_groups, with_trailing_sums
 
 # Franchises followed by the running-profit report unless others are named.
 DEFAULT_FRANCHISES = (
@@ -460,19 +460,19 @@ def actor_rolling_rating(
     )
     rows = cast.join(budgeted(wh.fact_movies), "movie_id")
     rows = with_name_groups(rows, people, "person_id", "person_name", "person")
-    per_group = Window.partitionBy("person_gid")
-    rows = rows.withColumn("_rows", F.count("*").over(per_group)).where(F.col("_rows") >= min_movies)
-    order = per_group.orderBy(F.col("release_year").asc_nulls_first(), "movie_id")
-    trailing = order.rowsBetween(-(window - 1), Window.currentRow)
-    out = rows.select(
+    rows = rows.select("person_gid", "person_name", "person_id", "movie_id", "title", "release_year", "vote_average")
+    order = [F.col("release_year").asc_nulls_first(), F.col("movie_id").asc(), F.col("person_id").asc()]
+    numbered = number_within_groups(rows, "person_gid", order, "movie_number")
+    busy = numbered.groupBy("person_gid").agg(F.count("*").alias("n")).where(F.col("n") >= min_movies)
+    numbered = numbered.join(busy, "person_gid", "left_semi")
+    trailing = with_trailing_sums(numbered, "person_gid", "movie_number", "vote_average", window, "_sum", "_n")
+    out = trailing.select(
         F.col("person_name").alias("actor"),
         "title",
         "release_year",
         "vote_average",
-        F.row_number().over(order).alias("movie_number"),
-        mean_half_up(F.sum("vote_average").over(trailing), F.count("vote_average").over(trailing), 2, 2).alias(
-            "rolling_avg_rating"
-        ),
+        "movie_number",
+        mean_half_up(F.col("_sum"), F.col("_n"), 2, 2).alias("rolling_avg_rating"),
     )
     return out.orderBy("actor", "movie_number")
 

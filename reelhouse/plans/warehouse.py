@@ -193,14 +193,18 @@ class ReportWarehouse(FilmWarehouse):
 
 
 class PublishedWarehouse:
-    """The fourteen tables as published under ``root`` (one Parquet folder each)."""
+    """The fourteen tables as published under ``root`` (one Parquet folder each).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``elsewhere`` gives the folders of tables that lie outside ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.elsewhere = elsewhere or {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return self.elsewhere.get(name, f"{self.root}/{name}")
 
     def table(self, name: str) -> DataFrame:
         """A published table in its declared column order and types.

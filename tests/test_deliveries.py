@@ -4,7 +4,7 @@
 import pytest
 
 from reelhouse import schemas
-from reelhouse.plans import deliveries
+from reelhouse.plans import deliveries, maintenance
 from reelhouse.plans.deliveries import VersionedWarehouse, merge_delivery
 from reelhouse.plans.warehouse import FilmWarehouse
 from reelhouse.sources.raw import RawInputs
@@ -91,3 +91,29 @@ def test_a_stopped_merge_can_be_repeated(spark, merged, monkeypatch):
     assert sorted(first) == sorted(again) and len(warehouse.published()) == 3
     with pytest.raises(ValueError):
         merge_delivery(warehouse, raw_inputs(spark, PARTS), "a/b")
+
+
+def test_denylist_merge_makes_one_new_version(spark, scratch, monkeypatch):
+    warehouse = VersionedWarehouse(spark, f"{scratch}/denied")
+    merge_delivery(warehouse, raw_inputs(spark, PARTS[:2]), "first")
+    before = contents(warehouse.current())
+    denied = spark.createDataFrame([(4,), (4,), (77,), (None,)], "movie_id bigint")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedWarehouse, "take_over", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            maintenance.merge_denylist(warehouse, denied)
+    assert contents(warehouse.current()) == before
+
+    # Movie 4 has two genres, a collection, two actors and a director; one listing links to it.
+    assert [tuple(row) for row in maintenance.merge_denylist(warehouse, denied).collect()] == [(4, 6, 1)]
+    after = contents(warehouse.current())
+    assert [row[0] for row in after["fact_movies"]] == [1]
+    assert {row[0] for name in maintenance.MOVIE_BRIDGES for row in after[name]} == {1}
+    assert {row[0]: (row[1], row[-2]) for row in after["fact_streaming_movies"]}[50] == (None, "unmatched")
+    assert all(after[name] == before[name] for name in after if name.startswith("dim_"))
+
+    assert maintenance.merge_denylist(warehouse, denied).isEmpty() and len(warehouse.published()) == 2
+    # A later delivery builds on what the version took over.
+    merge_delivery(warehouse, raw_inputs(spark, PARTS[2:]), "third")
+    assert contents(warehouse.current()) == contents(FilmWarehouse(spark, raw_inputs(spark, PARTS)))

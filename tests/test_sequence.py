@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.sequence import number_within_groups
+from reelhouse.operators.sequence import number_within_groups, with_trailing_sums
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,16 @@ def test_matches_plain_windows(spark, rows, parts):
     assert got.count() == rows.count()
 
 
+def test_trailing_sums_match_plain_windows(spark, rows):
+    rows = rows.where("grp is not null")
+    order = [F.col("year").asc_nulls_first(), F.col("id").asc()]
+    numbered = number_within_groups(rows, "grp", order, "no", partitions=5)
+    got = with_trailing_sums(numbered, "grp", "no", "rating", 3, "total", "n")
+    frame = Window.partitionBy("grp").orderBy(*order).rowsBetween(-2, Window.currentRow)
+    want = rows.select("id", F.sum("rating").over(frame).alias("total"), F.count("rating").over(frame).alias("n"))
+    assert sorted(got.select("id", "total", "n").collect()) == sorted(want.collect())
+
+
 def test_rows_beyond_the_range_sample(spark):
     """Many made-up rows with a wide extra column, whose range borders Spark can only sample."""
     rows = spark.range(400_000).select(
