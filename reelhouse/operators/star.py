@@ -138,6 +138,36 @@ def keep_parents(child: DataFrame, parents: list[tuple[DataFrame, str]]) -> Data
     return child
 
 
+def listed_entries(attributes: DataFrame, credits: DataFrame) -> DataFrame:
+    """Every genre, company, collection, actor, director and producer named for a movie, told apart by ``kind``."""
+
+    def listed(kind: str, values: str, role: int, job: str | None = None, details: bool = False) -> F.Column:
+        """One struct for each element of a decoded list, with its position."""
+
+        def entry(e, i):
+            character = e["character"] if details else F.lit(None).cast("string")
+            order = e["order"] if details else F.lit(None).cast("int")
+            return F.struct(
+                F.lit(kind).alias("kind"), e["id"].alias("id"), e["name"].alias("name"), F.lit(role).alias("role"),
+                i.alias("pos"), character.alias("character_name"), order.alias("cast_order"),
+                (F.lit(True) if job is None else F.coalesce(e["job"] == job, F.lit(False))).alias("counts"),
+            )
+
+        return F.coalesce(F.transform(values, entry), F.array())
+
+    collection = F.when(F.col("collection").isNotNull(), F.array("collection"))
+    attributes = attributes.withColumn("collection", collection)
+    of_movies = F.concat(listed("genre", "genres", 0), listed("company", "companies", 0), listed("collection", "collection", 0))
+    of_credits = F.concat(
+        listed("cast", "cast", ROLE_CAST, details=True),
+        listed("director", "crew", ROLE_DIRECTOR, DIRECTOR_JOB),
+        listed("producer", "crew", ROLE_PRODUCER, PRODUCER_JOB),
+    )
+    sources = (attributes, of_movies), (credits, of_credits)
+    both = [df.select("movie_id", "line_no", F.explode_outer(entries).alias("e")) for df, entries in sources]
+    return both[0].union(both[1]).select("movie_id", "line_no", "e.*").where("counts").drop("counts")
+
+
 # ---------------------------------------------------------------- genres
 
 

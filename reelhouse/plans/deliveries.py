@@ -107,35 +107,6 @@ class VersionedWarehouse:
         store.create(path, False).close()
 
 
-def _entries(raw: RawInputs) -> DataFrame:
-    """Every genre, collection, company and person that a delivery names for a movie."""
-    attributes, credits = star.decoded_movie_attributes(raw.movies), star.decoded_credits(raw.credits)
-
-    def listed(kind: str, values: str, role: int, where=None, details=False) -> F.Column:
-        """One struct for each element of a decoded list, with its position."""
-
-        def entry(e, i):
-            character = e["character"] if details else F.lit(None).cast("string")
-            order = e["order"] if details else F.lit(None).cast("int")
-            return F.struct(
-                F.lit(kind).alias("kind"), e["id"].alias("id"), e["name"].alias("name"), F.lit(role).alias("role"),
-                i.alias("pos"), character.alias("character_name"), order.alias("cast_order"),
-                (F.lit(True) if where is None else F.coalesce(e["job"] == where, F.lit(False))).alias("counts"),
-            )
-
-        return F.coalesce(F.transform(values, entry), F.array())
-
-    attributes = attributes.withColumn("collection", F.array("collection"))
-    of_movies = F.concat(listed("genre", "genres", 0), listed("company", "companies", 0), listed("collection", "collection", 0))
-    of_credits = F.concat(
-        listed("cast", "cast", star.ROLE_CAST, details=True),
-        listed("director", "crew", star.ROLE_DIRECTOR, star.DIRECTOR_JOB),
-        listed("producer", "crew", star.ROLE_PRODUCER, star.PRODUCER_JOB),
-    )
-    both = [df.select("movie_id", "line_no", F.explode_outer(e).alias("e")) for df, e in ((attributes, of_movies), (credits, of_credits))]
-    return both[0].union(both[1]).select("movie_id", "line_no", "e.*").where("counts and id is not null").drop("counts")
-
-
 def first_rows(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """The row delivered first for each key, by an aggregate that combines within each task."""
     rest = [c for c in rows.columns if c not in key + order]
@@ -146,7 +117,8 @@ def first_rows(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
 def _delivered(raw: RawInputs, folder: str, spark: SparkSession) -> dict[str, DataFrame]:
     """The rows that a delivery adds to each foundation, decoded once."""
     path = f"{folder}/delivered_entries"
-    write_table(_entries(raw), path)
+    decoded = star.decoded_movie_attributes(raw.movies), star.decoded_credits(raw.credits)
+    write_table(star.listed_entries(*decoded).where("id is not null"), path)
     entries = spark.read.parquet(path)
     person = F.col("kind").isin("cast", "director", "producer")
     names = entries.where("name is not null").select(F.when(person, "person").otherwise(F.col("kind")).alias("kind"), "id", "role", "line_no", "pos", "name")
