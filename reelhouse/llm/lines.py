@@ -89,52 +89,65 @@ def _alike(a: np.ndarray, b: np.ndarray) -> bool:
     small, large = sorted((len(a), len(b)))
     if small < SIMILARITY * large:
         return False
-    both = len(np.intersect1d(a, b, assume_unique=True))
+    merged = np.concatenate([a, b])
+    merged.sort(kind="stable")
+    both = np.count_nonzero(merged[1:] == merged[:-1])
     return both >= SIMILARITY * (small + large - both)
 
 
-def _links(lines: list[int], texts: list[str], sketches: list[int]) -> pa.RecordBatch:
-    """Links that connect all lines which alike ones connect.
+def _linked(parts: list[np.ndarray], bits: np.ndarray) -> list[tuple[int, int]]:
+    """Links, by place, that connect all lines of one set which alike ones connect.
 
     Shingles are compared only where sketches are near and no links connect
     the two lines yet, so neither a group of many near copies nor one of
     many unlike lines costs a comparison for each pair.
     """
-    hashes, starts = shingle_hashes(texts)
-    parts, sets = np.split(hashes, starts[1:]), {}
+    sets, group, links = {}, np.arange(len(parts)), []
 
     def shingles(i: int) -> np.ndarray:
         if i not in sets:
-            sets[i] = np.unique(parts[i])
+            values = np.sort(parts[i])
+            sets[i] = values[np.append(True, values[1:] != values[:-1])]
         return sets[i]
 
-    bits, group = np.array(sketches, np.int64).view(np.uint64), np.arange(len(lines))
-    links = []
-    for i in range(1, len(lines)):
+    for i in range(1, len(parts)):
         near = np.flatnonzero(np.bitwise_count(bits[:i] ^ bits[i]) <= MOST_BITS)
-        near = near[group[near] != group[i]]
         while len(near):
-            j = int(near[0])
+            j, near = int(near[0]), near[1:]
             if _alike(shingles(i), shingles(j)):
-                links.append((lines[i], lines[j]))
+                links.append((i, j))
                 group[group == group[j]] = group[i]
-            near = near[1:][group[near[1:]] != group[i]]
+                near = near[group[near] != group[i]]
+    return links
+
+
+def _links(rows: list[tuple]) -> pa.RecordBatch:
+    """Links within each run of rows ``(bucket, line, text, sketch)`` of one bucket; all are hashed in one go."""
+    buckets, lines, texts, sketches = zip(*rows)
+    hashes, starts = shingle_hashes(texts)
+    ends = [*starts[1:].tolist(), len(hashes)]
+    parts = [hashes[start:end] for start, end in zip(starts.tolist(), ends)]
+    bits, ids = np.array(sketches, np.int64).view(np.uint64), np.array(buckets, np.int64)
+    borders = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(rows)]
+    links = []
+    for start, end in zip(borders, borders[1:]):
+        links += [(lines[start + i], lines[start + j]) for i, j in _linked(parts[start:end], bits[start:end])]
     both = np.array(links, np.int64).reshape(-1, 2)
     return pa.record_batch([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
 
 def _compared(batches):
-    """Links within each run of lines of one ``bucket``."""
-    held, rows = None, []
+    """Links within each run of lines of one ``bucket``; small runs are taken together."""
+    rows, size = [], 0
     for batch in batches:
-        for bucket, *row in zip(*(batch[name].to_pylist() for name in ("bucket", "line", "text", "sketch"))):
-            if bucket != held and rows:
-                yield _links(*zip(*rows))
-                rows = []
-            held = bucket
+        for row in zip(*(batch[name].to_pylist() for name in ("bucket", "line", "text", "sketch"))):
+            if size >= 200_000 and row[0] != rows[-1][0]:
+                yield _links(rows)
+                rows, size = [], 0
             rows.append(row)
+            size += len(row[2])
     if rows:
-        yield _links(*zip(*rows))
+        yield _links(rows)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
