@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reelhouse.llm import bpe, exact, language, licenses, lines, packing, repeats, repetition, simhash, token_files
+from reelhouse.llm import bpe, exact, language, licenses, lines, packing, repeats, repetition, shared, simhash, token_files
 
 SCHEMA = "doc_id bigint, text string, lang string, key string, component string"
 SPACE = " \t\n\v\f\r"
@@ -234,6 +235,18 @@ def test_links_of_lines_against_all_pairs(spark):
     assert set(component) <= alike
 
 
+def test_staged_tables_leave_no_shuffled_data(spark):
+    context = spark.sparkContext
+    folders = [str(x) for x in context._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+
+    def shuffled() -> int:
+        return sum(name.startswith("shuffle_") for folder in folders for _, _, names in os.walk(folder) for name in names)
+
+    before = shuffled()
+    shared.Staged(spark.range(10_000).groupBy(F.xxhash64("id").alias("x")).count()).discard()
+    assert shuffled() <= before
+
+
 def test_short_lines_that_differ_little(spark):
     char = "the old mill stood by the river for many years"
     word = "every evening some children walked back from school by way of our harbour and watched big ships"
