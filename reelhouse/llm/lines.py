@@ -9,6 +9,8 @@ are connected by such links, the first one stays.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -24,11 +26,11 @@ from reelhouse.llm.shared import Staged, join_by_size, row_key
 SHINGLE, SIMILARITY = 4, 0.8
 #: Bands and hash functions in each: a pair at the limit is found with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
-#: Bits, one for each hash function, that two lines' sketches may differ in to be compared at all.
-#: Of lines at the limit a tenth of the bits differ, so less than one pair in a thousand is lost.
-MOST_BITS = 12
-#: Lines of one band value that are compared in one go; more are dealt out as pairs of blocks of this size.
-COMPARED = 1_000
+#: Hash functions that may differ in the sketches, two bits for each, of lines whose texts are compared.
+#: Of lines at the limit 15 % differ, so less than one pair in a thousand is lost; of lines that share a fifth, 60 % do.
+MOST_DIFFERENT = 17
+#: Lines of one band value whose sketches are compared in one go; more are dealt out as pairs of blocks.
+COMPARED = 20_000
 
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 _ADDED = np.random.default_rng(21).integers(0, 1 << 32, BANDS * ROWS, np.uint64).astype(np.uint32)
@@ -60,7 +62,7 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_values(lines: Column) -> Column:
-    """The signature of each line as one number a band, and last its sketch, one bit of each smallest value."""
+    """The signature of each line as one number a band, and last its sketch, two numbers with a bit of each smallest value."""
 
     @F.pandas_udf(ArrayType(LongType()))
     def bands(texts: pd.Series) -> pd.Series:
@@ -76,14 +78,90 @@ def band_values(lines: Column) -> Column:
             value = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * np.ones(end - start, np.uint64)
             for row in range(ROWS):
                 value = _mixed(value * np.uint64(0x9E3779B97F4A7C15) + np.array(least[row::ROWS], np.uint64))
-            bits = sum((row >> np.uint32(16) & np.uint32(1)).astype(np.int64) << i for i, row in enumerate(least))
-            found += list(np.vstack([(value >> np.uint64(16)).astype(np.int64), bits]).T)
+            bits = [sum((row >> np.uint32(k) & np.uint32(1)).astype(np.int64) << i for i, row in enumerate(least)) for k in (16, 12)]
+            found += list(np.vstack([(value >> np.uint64(16)).astype(np.int64), *bits]).T)
             start, size = end, 0
         return pd.Series(found, dtype=object)
 
     return bands(lines)
 
 
+def _near(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether lines are near enough by their sketches for a comparison of their texts."""
+    return np.bitwise_count((some[0] ^ others[0]) | (some[1] ^ others[1])) <= MOST_DIFFERENT
+
+
+def _joined(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group``, the smallest place that each place is connected with, once ``a`` and ``b`` are linked too."""
+    while len(a):
+        x, y = group[a], group[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(group, np.maximum(x, y), np.minimum(x, y))
+        while len(a) and (group[group] != group).any():
+            group = group[group]
+    return group
+
+
+def _near_groups(bands: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """For each line the first place that near lines of its run of one band value connect it with."""
+    borders = np.flatnonzero(np.concatenate([[True], bands[1:] != bands[:-1], [True]]))
+    sizes = np.diff(borders)
+    # In short runs each line is compared with the next one, then with the one after that, and so on.
+    first, links = np.flatnonzero(np.repeat(sizes <= 50, sizes)), []
+    for step in range(1, 50):
+        first = first[first + step < len(bands)]
+        first = first[bands[first] == bands[first + step]]
+        near = first[_near(sketches[:, first], sketches[:, first + step])]
+        links.append((near, near + step))
+    group = _joined(np.arange(len(bands)), *(np.concatenate(x) for x in zip(*links)))
+    for start, size in zip(borders[:-1][sizes > 50].tolist(), sizes[sizes > 50].tolist()):
+        own, inside, rows = sketches[:, start : start + size], np.arange(size), max(1, 1_000_000 // size)
+        for at in range(0, size, rows):
+            a, b = np.nonzero(_near(own[:, at : at + rows, None], own[:, None, at:]))
+            inside = _joined(inside, a + at, b + at)
+        group[start : start + size] = inside + start
+    return group
+
+
+def _near_sets(rows: np.ndarray) -> pa.RecordBatch:
+    """Sets of near lines, from whole runs of one band value; sets of the same lines get the same number.
+
+    Of a run of more than ``COMPARED`` lines comes only its band value, without a line.
+    """
+    starts = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1]))
+    sizes = np.diff(np.append(starts, rows.shape[1]))
+    long = rows[0, starts[sizes > COMPARED]]
+    rows = rows[:, np.repeat((sizes > 1) & (sizes <= COMPARED), sizes)]
+    group = _near_groups(rows[0], rows[2:].view(np.uint64))
+    order = np.argsort(group, kind="stable")
+    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    sizes = np.diff(np.append(starts, len(order)))
+    hashes = _mixed(rows[1, order].view(np.uint64) + np.uint64(1))
+    numbers = _mixed(np.add.reduceat(hashes, starts)) if len(order) else hashes
+    several = np.repeat(sizes > 1, sizes)
+    found = np.vstack([np.repeat(numbers, sizes).view(np.int64), rows[1:, order]])[:, several]
+    found = np.hstack([found, np.vstack([long, np.zeros((3, len(long)), np.int64)])])
+    columns = [pa.array(x) for x in found]
+    columns[1] = pa.array(found[1], mask=np.arange(found.shape[1]) >= found.shape[1] - len(long))
+    return pa.record_batch(columns, names=["band", "line", "sketch", "second"])
+
+
+def _near_lines(batches):
+    """Sets of near lines within each run of one ``band``."""
+    held = np.empty((4, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [batch[name].to_numpy() for name in ("band", "line", "sketch", "second")]])
+        if held.shape[1] >= 200_000:
+            last = int(np.searchsorted(held[0], held[0, -1]))
+            if last:
+                yield _near_sets(held[:, :last])
+            # A run that is too long anyway need not be held whole.
+            held = held[:, last : last + COMPARED + 1]
+    if held.shape[1]:
+        yield _near_sets(held)
+
+
 def _alike(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sorted sets of shingles reach the similarity."""
     small, large = sorted((len(a), len(b)))
@@ -95,23 +173,30 @@ def _alike(a: np.ndarray, b: np.ndarray) -> bool:
     return both >= SIMILARITY * (small + large - both)
 
 
-def _linked(parts: list[np.ndarray], bits: np.ndarray) -> list[tuple[int, int]]:
+def _linked(parts: list, sketches: np.ndarray) -> list[tuple[int, int]]:
     """Links, by place, that connect all lines of one set which alike ones connect.
 
-    Shingles are compared only where sketches are near and no links connect
-    the two lines yet, so neither a group of many near copies nor one of
-    many unlike lines costs a comparison for each pair.
+    ``parts`` are the lines' shingles, or their texts where there are too
+    many to hash them all at once.  Shingles are compared only where
+    sketches are near and no links connect the two lines yet, so neither a
+    group of many near copies nor one of many unlike lines costs a
+    comparison for each pair.
     """
-    sets, group, links = {}, np.arange(len(parts)), []
+    sets, held, group, links = {}, 0, np.arange(len(parts)), []
 
     def shingles(i: int) -> np.ndarray:
+        nonlocal held
         if i not in sets:
-            values = np.sort(parts[i])
+            if held > 2_000_000:
+                sets.clear()
+                held = 0
+            values = np.sort(shingle_hashes([parts[i]])[0] if isinstance(parts[i], str) else parts[i])
             sets[i] = values[np.append(True, values[1:] != values[:-1])]
+            held += len(sets[i])
         return sets[i]
 
     for i in range(1, len(parts)):
-        near = np.flatnonzero(np.bitwise_count(bits[:i] ^ bits[i]) <= MOST_BITS)
+        near = np.flatnonzero(_near(sketches[:, :i], sketches[:, i]))
         while len(near):
             j, near = int(near[0]), near[1:]
             if _alike(shingles(i), shingles(j)):
@@ -121,33 +206,33 @@ def _linked(parts: list[np.ndarray], bits: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _links(rows: list[tuple]) -> pa.RecordBatch:
-    """Links within each run of rows ``(bucket, line, text, sketch)`` of one bucket; all are hashed in one go."""
-    buckets, lines, texts, sketches = zip(*rows)
-    hashes, starts = shingle_hashes(texts)
-    ends = [*starts[1:].tolist(), len(hashes)]
-    parts = [hashes[start:end] for start, end in zip(starts.tolist(), ends)]
-    bits, ids = np.array(sketches, np.int64).view(np.uint64), np.array(buckets, np.int64)
+def _links(rows: list[tuple], size: int) -> pa.RecordBatch:
+    """Links within each run of rows ``(band, line, text, sketch, second)`` of one band; ``size`` characters are hashed in one go."""
+    bands, lines, parts, *sketches = zip(*rows)
+    if size < 1_000_000:
+        hashes, starts = shingle_hashes(parts)
+        parts = np.split(hashes, starts[1:])
+    bits, ids = np.array(sketches, np.int64).view(np.uint64), np.array(bands, np.int64)
     borders = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(rows)]
     links = []
     for start, end in zip(borders, borders[1:]):
-        links += [(lines[start + i], lines[start + j]) for i, j in _linked(parts[start:end], bits[start:end])]
+        links += [(lines[start + i], lines[start + j]) for i, j in _linked(parts[start:end], bits[:, start:end])]
     both = np.array(links, np.int64).reshape(-1, 2)
     return pa.record_batch([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
 
 def _compared(batches):
-    """Links within each run of lines of one ``bucket``; small runs are taken together."""
+    """Links within each run of lines of one ``band``; small runs are taken together."""
     rows, size = [], 0
     for batch in batches:
-        for row in zip(*(batch[name].to_pylist() for name in ("bucket", "line", "text", "sketch"))):
+        for row in zip(*(batch[name].to_pylist() for name in ("band", "line", "text", "sketch", "second"))):
             if size >= 200_000 and row[0] != rows[-1][0]:
-                yield _links(rows)
+                yield _links(rows, size)
                 rows, size = [], 0
             rows.append(row)
             size += len(row[2])
     if rows:
-        yield _links(rows)
+        yield _links(rows, size)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -156,58 +241,77 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.where(r"text rlike '[^ \\t-\\r]'").withColumn("line", F.xxhash64("text"))
 
 
-def _worth_comparing(members: DataFrame) -> DataFrame:
-    """``line``, ``sketch``, ``band`` and ``n`` of lines with a like sketch in their set; texts are fetched for these alone.
+def _compare_sketches(entries: DataFrame) -> Staged:
+    """Sets of near lines, each with a ``band`` of its own, among lines of the same ``band``.
 
-    Sets of over ``COMPARED`` lines, which are compared in blocks, stay whole.
+    Both tables have the columns ``band``, ``line``, ``sketch`` and ``second``.
     """
-    few = members.where(F.col("n") <= COMPARED).groupBy("band", "n").agg(F.collect_list(F.struct("line", "sketch")).alias("all"))
-    near = lambda x, y: (x["line"] != y["line"]) & (F.bit_count(x["sketch"].bitwiseXOR(y["sketch"])) <= MOST_BITS)
-    few = few.select("band", "n", F.inline(F.filter("all", lambda x: F.exists("all", lambda y: near(x, y)))))
-    return members.where(F.col("n") > COMPARED).select("line", "sketch", "band", "n").union(few.select("line", "sketch", "band", "n"))
 
+    def near(lines: DataFrame) -> DataFrame:
+        return lines.repartition("band").sortWithinPartitions("band").mapInArrow(_near_lines, entries.schema).distinct()
+
+    found = Staged(near(entries))
+    long = found.df.where("line is null").select("band")
+    if long.isEmpty():
+        return found
+    # Every two lines of a long run meet in some pair of blocks.
+    members = entries.join(F.broadcast(long), "band")
+    blocks = members.groupBy("band").agg(F.ceil(F.count("*") * 4 / COMPARED).cast("int").alias("blocks"))
+    dealt = members.join(F.broadcast(blocks), "band").withColumn("block", F.expr("pmod(hash(line), blocks)"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    pair = F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("band")
+    more = near(dealt.select(pair, "line", "sketch", "second"))
+    result = Staged(found.df.where("line is not null").union(more).distinct())
+    found.discard()
+    return result
 
-def _alike_lines(lines: DataFrame) -> Staged:
-    """``node`` and ``component`` of lines that are connected by alike ones."""
+
+def _candidates(lines: DataFrame) -> Staged:
+    """Sets of lines to compare by their texts: ``band``, different for each set, ``line``, ``sketch`` and ``second``."""
     signed = Staged(lines.select("line", band_values("text").alias("bands")))
-    entries = signed.df.select("line", F.col("bands")[BANDS].alias("sketch"), F.explode(F.slice("bands", 1, BANDS)).alias("band"))
-    several = entries.groupBy("band").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
-    several = Staged(several.select("band"))
-    members = Staged(join_by_size(entries, several, "band", "inner").distinct())
+    each = Staged(signed.df.groupBy("line").agg(*(F.first(F.col("bands")[i]).alias(f"b{i}") for i in range(BANDS + 2))))
     signed.discard()
-    several.discard()
-
-    # Bands often bring the same lines together; each set of lines is compared once.
-    sets = members.df.groupBy("band").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(line))").alias("all"))
-    sets = Staged(sets.groupBy("n", "all").agg(F.min("band").alias("band")).select("band", "n"))
-    chosen = Staged(_worth_comparing(join_by_size(members.df, sets, "band", "inner")))
-    wanted = Staged(chosen.df.select("line").distinct())
-    texts = join_by_size(lines.select("line", "text"), wanted, "line", "inner").dropDuplicates(["line"])
-    blocks = F.ceil(F.col("n") / COMPARED).cast("int")
-    dealt = chosen.df.select("line", "sketch", "band", blocks.alias("blocks")).withColumn("block", F.expr("pmod(hash(line), blocks)"))
-    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    dealt = dealt.select("line", "sketch", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"))
-    buckets = dealt.join(texts, "line").repartition("bucket").sortWithinPartitions("bucket", "line")
-    result = connected_components(buckets.mapInArrow(_compared, "a bigint, b bigint"))
-    for table in (members, sets, chosen, wanted):
-        table.discard()
+    sketch = F.col(f"b{BANDS}").alias("sketch"), F.col(f"b{BANDS + 1}").alias("second")
+
+    def compared(bands: range) -> Staged:
+        return _compare_sketches(each.df.select(F.explode(F.array(*(f"b{i}" for i in bands))).alias("band"), "line", *sketch))
+
+    # A third of the bands at a time, so that less is on disk at once.
+    parts = [compared(range(start, BANDS, 3)) for start in range(3)]
+    each.discard()
+    result = Staged(reduce(DataFrame.union, (part.df for part in parts)).distinct())
+    for part in parts:
+        part.discard()
+    return result
+
+
+def _alike_lines(lines: DataFrame) -> Staged:
+    """``node`` and ``component`` of lines that are connected by alike ones."""
+    sets = _candidates(lines)
+    wanted = Staged(sets.df.select("line").distinct())
+    texts = Staged(join_by_size(lines.select("line", "text"), wanted, "line", "inner").dropDuplicates(["line"]))
+    wanted.discard()
+    together = sets.df.join(texts.df, "line").repartition("band").sortWithinPartitions("band", "line")
+    result = connected_components(together.mapInArrow(_compared, "a bigint, b bigint"))
+    sets.discard()
+    texts.discard()
     return result
 
 
 def repeated_lines(docs: DataFrame) -> Staged:
     """``key`` of documents (see ``row_key``) and the ``places`` of their lines that go."""
-    lines = _lines(docs)
-    alike = _alike_lines(lines)
+    alike = _alike_lines(_lines(docs))
+    lines = Staged(_lines(docs).select("key", "doc_id", "place", "line"))
     first = F.min(F.struct("doc_id", "key", "place")).alias("first")
-    each = Staged(lines.groupBy("line").agg(F.count("*").alias("n"), first))
+    each = Staged(lines.df.groupBy("line").agg(F.count("*").alias("n"), first))
     named = join_by_size(each.df, alike, each.df["line"] == alike.df["node"], "left")
     named = Staged(named.select("line", "n", "first", F.coalesce("component", "line").alias("group")))
     groups = named.df.groupBy("group").agg(F.sum("n").alias("n"), F.min("first").alias("stays")).where("n > 1")
     repeated = Staged(named.df.select("line", "group").join(groups, "group").select("line", "stays"))
     here = F.struct("doc_id", "key", "place")
-    gone = join_by_size(lines, repeated, "line", "inner").where(~here.eqNullSafe(F.col("stays")))
+    gone = join_by_size(lines.df, repeated, "line", "inner").where(~here.eqNullSafe(F.col("stays")))
     result = Staged(gone.groupBy("key").agg(F.collect_set("place").alias("places")))
-    for table in (alike, each, named, repeated):
+    for table in (alike, lines, each, named, repeated):
         table.discard()
     return result
 

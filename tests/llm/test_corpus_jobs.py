@@ -235,6 +235,19 @@ def test_links_of_lines_against_all_pairs(spark):
     assert set(component) <= alike
 
 
+def test_very_common_band_value(spark):
+    """Made-up sketches of more lines with one band value than are compared in one go: only near ones come together."""
+    rng = np.random.default_rng(4)
+    sketches = rng.integers(0, 1 << 48, (lines.COMPARED + 2_000, 2))
+    sketches[21_000], sketches[21_500] = sketches[17], sketches[300] ^ 7
+    rows = [(5, i, *x) for i, x in enumerate(sketches.tolist())] + [(6, 1, 0, 0), (6, 2, 0, 1), (7, 3, 0, 0)]
+    found = lines._compare_sketches(spark.createDataFrame(rows, "band bigint, line bigint, sketch bigint, second bigint")).df
+    sets = {tuple(sorted(r.all)) for r in found.groupBy("band").agg(F.collect_list("line").alias("all")).collect()}
+    a, b = sketches.T
+    near = {(i, i + 1 + j) for i in range(len(a)) for j in np.flatnonzero(np.bitwise_count(a[i] ^ a[i + 1 :] | b[i] ^ b[i + 1 :]) <= lines.MOST_DIFFERENT)}
+    assert {(17, 21_000), (300, 21_500)} <= near and sets == near | {(1, 2)}
+
+
 def test_staged_tables_leave_no_shuffled_data(spark):
     context = spark.sparkContext
     folders = [str(x) for x in context._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
