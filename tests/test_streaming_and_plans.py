@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from reelhouse import jobs
 from reelhouse.operators import catalog
 from reelhouse.operators.quantiles import exact_percentile
+from reelhouse.plans import build
 from reelhouse.plans import movie_queries as mq
 from reelhouse.plans.warehouse import FilmWarehouse
 from reelhouse.streaming.catalog_ingest import CatalogIngest
+from reelhouse.streaming.earlier import matching
 from reelhouse.streaming.movie_upsert import MovieUpsert
 from reelhouse.sources.raw import RawInputs
 
@@ -65,6 +67,25 @@ def test_movie_stream_upsert_matches_batch(spark, sf, out_dir):
     assert _same(upsert.fact(), FilmWarehouse(spark, raw).fact_movies)
 
 
+def test_movie_fact_is_stored_once_a_run(spark, sf, out_dir, monkeypatch):
+    raw = RawInputs.from_folder(spark, sf)
+    _split(spark, raw.movies.limit(400), "line_no", 3, f"{out_dir}/movies")
+    stored, write = [], build.write_table
+    monkeypatch.setattr(build, "write_table", lambda df, path, *more: (stored.append(path), write(df, path, *more))[1])
+    upsert = MovieUpsert(spark, f"{out_dir}/upsert", raw.denylist)
+    upsert.run(f"{out_dir}/movies/*/*.parquet", f"{out_dir}/upsert/_checkpoint")
+    assert sum("/kept_records/" in path for path in stored) == 3
+    assert sum(path.endswith("/fact_movies") for path in stored) == 1
+    assert _same(upsert.current_fact(), upsert.fact())
+
+
+def test_looking_up_a_batch_does_not_shuffle_the_table(spark):
+    table = spark.range(1000).select(F.col("id").alias("k"))
+    found = matching(table, spark.createDataFrame([(5,), (5,), (2000,), (None,)], "k bigint"), ["k"])
+    assert [r.k for r in found.collect()] == [5]
+    assert "BroadcastHashJoin" in _plan(found) and "SortMergeJoin" not in _plan(found)
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_exact_percentile_with_heavy_ties(spark, seed):
     rng = np.random.default_rng(seed)
