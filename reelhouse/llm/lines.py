@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from reelhouse.llm.components import connected_components
-from reelhouse.llm.shared import Staged, join_by_size, row_key
+from reelhouse.llm.shared import Staged, join_by_size, row_key, slices
 
 #: Characters of a shingle, and the share of all shingles of two lines that both must have.
 #: A changed character alters as many shingles as they are long, so short ones link lines from 39 characters on.
@@ -150,7 +150,7 @@ def _near_sets(rows: np.ndarray) -> pa.RecordBatch:
 def _near_lines(batches):
     """Sets of near lines within each run of one ``band``."""
     held = np.empty((4, 0), np.int64)
-    for batch in batches:
+    for batch in slices(batches, 10_000):
         held = np.hstack([held, [batch[name].to_numpy() for name in ("band", "line", "sketch", "second")]])
         if held.shape[1] >= 200_000:
             last = int(np.searchsorted(held[0], held[0, -1]))
@@ -224,7 +224,7 @@ def _links(rows: list[tuple], size: int) -> pa.RecordBatch:
 def _compared(batches):
     """Links within each run of lines of one ``band``; small runs are taken together."""
     rows, size = [], 0
-    for batch in batches:
+    for batch in slices(batches, 10_000):
         for row in zip(*(batch[name].to_pylist() for name in ("band", "line", "text", "sketch", "second"))):
             if size >= 200_000 and row[0] != rows[-1][0]:
                 yield _links(rows, size)
