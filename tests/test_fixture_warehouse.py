@@ -4,7 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from reelhouse.operators import catalog
+from reelhouse.operators import catalog, star
+from reelhouse.plans import build
 from reelhouse.plans import movie_queries as mq
 from reelhouse.plans import platform_queries as pq
 from reelhouse.plans.warehouse import FilmWarehouse
@@ -93,6 +94,15 @@ def test_quarantine_reasons(wh):
     assert reasons == {7: "bad_id", 8: "duplicate_id", 9: "no_title", 10: "denylisted"}
 
 
+def test_credits_are_decoded_once_for_a_build(wh, out_dir, monkeypatch):
+    decoded = []
+    decode = star.decode_literals
+    monkeypatch.setattr(star, "decode_literals", lambda df, specs, **options: decoded.append(set(specs)) or decode(df, specs, **options))
+    counts = dict(build.build_movie_tables(FilmWarehouse(wh.spark, wh.raw), out_dir))
+    assert counts["bridge_movie_cast"] == 1 and counts["bridge_movie_directors"] == 1
+    assert decoded.count({"cast", "crew"}) == 1
+
+
 def test_top_profit_and_roi(wh):
     assert [r.title for r in mq.top_profit(wh).collect()] == ["Edge", "Alpha", "Tiny", "Free", "Alpha II"]
     assert [r.title for r in mq.top_roi(wh).collect()] == ["Edge", "Alpha", "Alpha II"]
