@@ -3,13 +3,16 @@
 A text is the mean of the embeddings of its subwords (short runs of bytes
 within words, with the word's borders), hashed into a fixed number of
 buckets; a linear softmax over it gives a probability for each language.
-Training runs in numpy on a bounded sample of labelled texts, of which a
-part is held back to calibrate the probabilities and the rejection.
+All labelled texts are learned from: they are spread over tasks, each task
+trains weights on its portion in numpy, and the weights are averaged.  Each
+text also calibrates the probabilities and the rejection, scored by weights
+that were learned without it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,15 +25,19 @@ from reelhouse.llm.shared import slices
 
 #: Bytes of the subwords, and buckets they are hashed into.
 SUBWORDS, BUCKETS = (3, 4), 1 << 14
-#: Size of an embedding, passes over the sample, texts a step, and learning rate.
+#: Size of an embedding, passes over a portion, texts a step, and learning rate.
 SIZE, EPOCHS, STEP, RATE = 16, 12, 32, 0.5
-#: Labelled texts learned from, for each language, as expected by the sampling.
-SAMPLE_PER_LANGUAGE = 1500
-#: Share of rightly labelled texts that calibration may reject, and further texts of each language it looks at;
-#: with four languages about ten of them fall below the threshold, enough to place it.
-REJECTED, CALIBRATED_PER_LANGUAGE = 0.0005, 5000
-#: Parts of the sample, of which one is held back from learning.
-PARTS = 5
+#: Texts that one task learns from.
+PORTION = 6000
+#: Parts of all texts; weights are learned without each of them once, to score it.
+PARTS = 3
+#: Buckets whose weights are averaged in one group.
+AVERAGED = 1024
+#: Share of rightly labelled texts that calibration may reject, and steps in which it counts their scores.
+REJECTED, SCORE_STEPS = 0.0005, 10_000
+SHARPNESS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
+#: Weight of a language that was not among the texts learned from.
+UNSEEN = -100.0
 UNDETERMINED = "und"
 _FOUND = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("accepted", BooleanType())])
 
@@ -83,29 +90,31 @@ class LanguageModel:
         return powers / powers.sum(axis=1, keepdims=True)
 
 
-def _fit(
-    counts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str], part: int = 0
-) -> tuple[LanguageModel, np.ndarray]:
-    """The model, and the scores of those texts that it labels rightly of the held-back part."""
-    random = np.random.default_rng(7)
-    embeddings = random.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
-    softmax = np.zeros((SIZE, len(languages)), np.float32)
+def _text_part(texts: list[str]) -> np.ndarray:
+    """The part of each text; equal texts share one, so none is scored by weights learned from a copy."""
+    return np.array([crc32(text.encode()) % PARTS for text in texts], np.int64)
+
 
-    def matrix(rows: np.ndarray) -> np.ndarray:
-        found = np.zeros((len(rows), BUCKETS), np.float32)
-        for i, row in enumerate(rows):
-            buckets, times = counts[row]
-            found[i, buckets] = times / max(times.sum(), 1)
-        return found
+def _fit(counts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
+    """Weights of each bucket for languages 0 to the largest of ``labels``, all of which occur.
 
-    order = random.permutation(len(labels))
-    held, learned = order[part::PARTS], np.delete(order, np.s_[part::PARTS])
+    A rare language's texts are repeated until it has its even share of the steps.
+    """
+    languages = int(labels.max()) + 1
+    random = np.random.default_rng(7)
+    embeddings = random.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
+    softmax = np.zeros((SIZE, languages), np.float32)
+    of_languages = [np.flatnonzero(labels == k) for k in range(languages)]
+    learned = np.concatenate([np.resize(rows, max(len(rows), len(labels) // languages)) for rows in of_languages])
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
         random.shuffle(learned)
         for start in range(0, len(learned), STEP):
             rows = learned[start : start + STEP]
-            inputs = matrix(rows)
+            inputs = np.zeros((len(rows), BUCKETS), np.float32)
+            for i, row in enumerate(rows):
+                buckets, shares = counts[row]
+                inputs[i, buckets] = shares
             hidden = inputs @ embeddings
             scores = hidden @ softmax
             scores = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -115,68 +124,106 @@ def _fit(
             softmax -= rate * hidden.T @ error
             # A text's mean spreads its gradient thinly over many buckets; a larger rate makes up for it.
             embeddings -= 20 * rate / len(rows) * inputs.T @ back
-    model = LanguageModel(languages, (embeddings @ softmax).astype(np.float64))
-    scores = np.zeros(0)
-    if len(held):
-        means = np.concatenate([matrix(held[i : i + 256]) @ model.weights for i in range(0, len(held), 256)])
-        own = np.arange(len(held)), labels[held]
+    return embeddings @ softmax
+
+
+def _subword_shares(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The different buckets of each text's subwords, and the share of the subwords in each."""
+    buckets, owner = subword_buckets(texts)
+    keys, times = np.unique(owner.astype(np.int64) * BUCKETS + buckets, return_counts=True)
+    ends = np.searchsorted(keys, np.arange(1, len(texts)) * BUCKETS)
+    found = zip(np.split((keys % BUCKETS).astype(np.uint16), ends), np.split(times.astype(np.float32), ends))
+    return [(own, n / max(n.sum(), 1)) for own, n in found]
+
 
-        def loss(sharpness: float) -> float:
-            model.sharpness = sharpness
-            return -float(np.log(model.probabilities(means)[own] + 1e-12).mean())
+def _learned_weights(labelled: DataFrame, languages: list[str], portions: int) -> np.ndarray:
+    """Weights for each part, bucket and language, learned from all texts outside the part.
 
-        model.sharpness = min((0.25, 0.5, 1.0, 2.0, 4.0, 8.0), key=loss)
-        found = model.probabilities(means)
-        scores = found.max(axis=1)[found.argmax(axis=1) == labels[held]]
-    return model, scores
+    They are NaN for a language that has no texts there.
+    """
+
+    def learn(batches):
+        counts, labels, parts = [], [], []
+        for batch in slices(batches, 200):
+            texts = batch["text"].to_pylist()
+            counts += _subword_shares(texts)
+            labels += [languages.index(x) for x in batch["lang"].to_pylist()]
+            parts.append(_text_part(texts))
+        if not counts:
+            return
+        labels, parts = np.array(labels), np.concatenate(parts)
+        for part in range(PARTS):
+            rows = np.flatnonzero(parts != part)
+            present, own = np.unique(labels[rows], return_inverse=True)
+            # One language alone cannot be told from others.
+            if len(present) < 2:
+                continue
+            weights = _fit([counts[row] for row in rows], own)
+            weights -= weights.mean(axis=1, keepdims=True)
+            for k, language in enumerate(present.tolist()):
+                for start in range(0, BUCKETS, AVERAGED):
+                    values = weights[start : start + AVERAGED, k].astype("<f4").tobytes()
+                    yield pa.record_batch([[part], [language], [start], [values]], schema=kind)
+
+    def average(rows: pa.Table) -> pa.Table:
+        values = [np.frombuffer(x.as_py(), "<f4") for x in rows["weights"]]
+        mean = np.sum(values, axis=0, dtype=np.float64) / len(values)
+        return pa.Table.from_arrays([*(rows[name][:1] for name in group), pa.array([mean.astype("<f4").tobytes()])], schema=kind)
+
+    group = ["part", "language", "start"]
+    kind = pa.schema([*((name, pa.int32()) for name in group), ("weights", pa.binary())])
+    columns = "part int, language int, start int, weights binary"
+    # Every task gets texts from all over the table, also where it is sorted by language.
+    spread = labelled.repartition(portions).sortWithinPartitions(F.xxhash64("text"), "lang")
+    found = spread.mapInArrow(learn, columns).groupBy(*group).applyInArrow(average, columns).toArrow()
+    weights = np.full((PARTS, BUCKETS, len(languages)), np.nan)
+    for row in found.to_pylist():
+        weights[row["part"], row["start"] : row["start"] + AVERAGED, row["language"]] = np.frombuffer(row["weights"], "<f4")
+    return weights
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of rows where both are given.
-
-    About ``SAMPLE_PER_LANGUAGE`` texts of each language are drawn by a
-    hash of the text; tasks count their subwords, so what reaches the
-    trainer is at most ``BUCKETS`` counts a text.  Texts without a letter
-    teach nothing.  Scores below those of nearly all rightly labelled texts
-    that were held back are rejected later.  Without labelled texts the
-    model knows no language.
+    """Learn from ``text`` and ``lang`` of all rows where both are given.
+
+    Tasks learn from up to about ``PORTION`` texts each, and what reaches
+    the driver are averaged weights and counts of scores, however many
+    texts there are.  Texts without a letter teach nothing.  Scores below
+    those of nearly all rightly labelled texts are rejected later.  Without
+    labelled texts the model knows no language.
     """
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0)))
     languages = sorted(sizes)
-    share = F.create_map(*(F.lit(x) for pair in sizes.items() for x in (pair[0], 1_000_000 / pair[1])))[F.col("lang")]
-    place = F.pmod(F.xxhash64("text", F.lit("drawn")), F.lit(1_000_000))
-    drawn = place < share * SAMPLE_PER_LANGUAGE
-    calibrating = ~drawn & (place < share * (SAMPLE_PER_LANGUAGE + CALIBRATED_PER_LANGUAGE))
-
-    def run(batches):
-        for batch in slices(batches, 200):
-            texts = batch["text"].to_pylist()
-            buckets, owner = subword_buckets(texts)
-            found = [np.unique(buckets[owner == i], return_counts=True) for i in range(len(texts))]
-            columns = [pa.array([x[k].astype(np.int32) for x in found], pa.list_(pa.int32())) for k in (0, 1)]
-            yield pa.record_batch([batch["lang"], *columns], names=["lang", "buckets", "times"])
-
-    sample = labelled.where(drawn).mapInArrow(run, "lang string, buckets array<int>, times array<int>").toArrow()
-    labels = np.array([languages.index(x) for x in sample["lang"].to_pylist()], np.int64)
-    counts = [(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(sample["buckets"], sample["times"])]
-    model, scores = _fit(counts, labels, languages)
+    weights = _learned_weights(labelled, languages, -(-sum(sizes.values()) // PORTION))
+    seen = ~np.isnan(weights)
+    without = [LanguageModel(languages, np.where(seen[part], weights[part], UNSEEN)) for part in range(PARTS)]
 
     def scored(batches):
         for batch in slices(batches, 200):
-            chances = model.probabilities(model.means(batch["text"].to_pylist()))
-            right = chances.argmax(axis=1) == [languages.index(x) for x in batch["lang"].to_pylist()]
-            yield pa.record_batch([pa.array(chances.max(axis=1)[right])], names=["score"])
-
-    more = labelled.where(calibrating).mapInArrow(scored, "score double").toArrow()
-    scores = np.concatenate([scores, more["score"].to_numpy()])
-    if len(scores) < 1 / REJECTED:
-        # Too few to place the threshold: each other part is held back once from a model of its own.
-        scores = np.concatenate([scores, *(_fit(counts, labels, languages, part)[1] for part in range(1, PARTS))])
-    model.threshold = float(np.quantile(scores, REJECTED, method="lower")) if len(scores) else 0.0
-    return model
+            texts, labels = batch["text"].to_pylist(), np.array([languages.index(x) for x in batch["lang"].to_pylist()])
+            parts = _text_part(texts)
+            for part in np.unique(parts).tolist():
+                rows = np.flatnonzero(parts == part)
+                model = without[part]
+                means = model.means([texts[row] for row in rows])
+                for model.sharpness in SHARPNESS:
+                    chances = model.probabilities(means)
+                    loss = -np.log(chances[np.arange(len(rows)), labels[rows]] + 1e-12)
+                    right = chances.argmax(axis=1) == labels[rows]
+                    step = np.where(right, np.floor(chances.max(axis=1) * SCORE_STEPS), -1).astype(np.int32)
+                    columns = np.full(len(rows), model.sharpness), step, loss
+                    yield pa.record_batch([pa.array(x) for x in columns], names=["sharpness", "step", "loss"])
+
+    scores = labelled.mapInArrow(scored, "sharpness double, step int, loss double")
+    counted = scores.groupBy("sharpness", "step").agg(F.count("*").alias("n"), F.sum("loss").alias("loss")).toPandas()
+    sharpness = float(counted.groupby("sharpness")["loss"].sum().idxmin())
+    right = counted[(counted["sharpness"] == sharpness) & (counted["step"] >= 0)].sort_values("step")
+    reached = right["n"].cumsum() > REJECTED * (right["n"].sum() - 1)
+    threshold = float(right["step"][reached].iloc[0]) / SCORE_STEPS if len(right) else 0.0
+    mean = np.where(seen, weights, 0).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
+    return LanguageModel(languages, mean, sharpness, threshold)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

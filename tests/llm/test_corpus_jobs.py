@@ -280,6 +280,16 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert [r.lang_pred for r in rows if r not in known] == ["und"] * 3
 
 
+def test_every_labelled_text_teaches_its_language(spark):
+    # Made-up words; no text shares one with another, so each is known only if it was learned from.
+    made_up = np.random.default_rng(3).integers(97, 123, (24, 6, 7), np.uint8)
+    texts = [(" ".join(word.tobytes().decode() for word in words), "ab"[i % 2]) for i, words in enumerate(made_up)]
+    rows = spark.createDataFrame(texts, "text string, lang string")
+    model = language.train_language_model(rows.crossJoin(spark.range(800)).drop("id"))
+    found = language.identify_language(rows, model).select("doc.lang", "lang_pred").collect()
+    assert [r.lang_pred for r in found] == [r.lang for r in found]
+
+
 def test_unknown_languages_are_rejected(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     model = language.train_language_model(docs.where(~language.held_out()))
