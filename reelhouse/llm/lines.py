@@ -31,6 +31,8 @@ BANDS, ROWS = 12, 4
 MOST_DIFFERENT = 17
 #: Lines of one band value whose sketches are compared in one go; more are dealt out as pairs of blocks.
 COMPARED = 20_000
+#: Lines of a set up to which its texts are compared together with those of other sets.
+SHORT_RUN = 50
 
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 _ADDED = np.random.default_rng(21).integers(0, 1 << 32, BANDS * ROWS, np.uint64).astype(np.uint32)
@@ -67,17 +69,22 @@ def band_values(lines: Column) -> Column:
     @F.pandas_udf(ArrayType(LongType()))
     def bands(texts: pd.Series) -> pd.Series:
         found, start, size = [], 0, 0
-        sizes = texts.str.len().tolist()
-        for end, own in enumerate(sizes, 1):
-            size += own
-            if size < 50_000 and end < len(sizes):
+        texts = texts.tolist()
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size < 50_000 and end < len(texts):
                 continue
-            hashes, starts = shingle_hashes(texts.iloc[start:end].tolist())
+            hashes, starts = shingle_hashes(texts[start:end])
             short = (hashes >> np.uint64(32)).astype(np.uint32)
-            least = [np.minimum.reduceat(short * m + a, starts) for m, a in zip(_MULTIPLIERS, _ADDED)]
+            least = np.empty((BANDS * ROWS, end - start), np.uint32)
+            mixed = np.empty_like(short)
+            for row, m, a in zip(least, _MULTIPLIERS, _ADDED):
+                np.multiply(short, m, out=mixed)
+                np.add(mixed, a, out=mixed)
+                np.minimum.reduceat(mixed, starts, out=row)
             value = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * np.ones(end - start, np.uint64)
             for row in range(ROWS):
-                value = _mixed(value * np.uint64(0x9E3779B97F4A7C15) + np.array(least[row::ROWS], np.uint64))
+                value = _mixed(value * np.uint64(0x9E3779B97F4A7C15) + least[row::ROWS].astype(np.uint64))
             bits = [sum((row >> np.uint32(k) & np.uint32(1)).astype(np.int64) << i for i, row in enumerate(least)) for k in (16, 12)]
             found += list(np.vstack([(value >> np.uint64(16)).astype(np.int64), *bits]).T)
             start, size = end, 0
@@ -206,19 +213,63 @@ def _linked(parts: list, sketches: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
+def _alike_pairs(hashes: np.ndarray, starts: np.ndarray):
+    """A function that tells for pairs of lines, given by place, whether their shingles reach the similarity.
+
+    ``hashes`` are the lines' shingles, one line after the other from ``starts`` on.
+    """
+    # A line's place in the upper 20 bits keeps its shingles together when all are sorted at once.
+    place, shingle = np.uint64(44), np.uint64((1 << 44) - 1)
+    owner = np.repeat(np.arange(len(starts), dtype=np.uint64), np.diff(np.append(starts, len(hashes))))
+    keys = np.sort(owner << place | hashes >> np.uint64(20))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    sizes = np.bincount((keys >> place).astype(np.int64), minlength=len(starts))
+    begin, keys = np.cumsum(sizes) - sizes, keys & shingle
+
+    def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+        found = small >= SIMILARITY * large
+        a, b, both = a[found], b[found], small[found] + large[found]
+        taken = np.concatenate([a, b])
+        ends = np.cumsum(sizes[taken])
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin[taken] - ends + sizes[taken], sizes[taken])
+        pair = np.repeat(np.tile(np.arange(len(a), dtype=np.uint64), 2), sizes[taken])
+        merged = np.sort(pair << place | keys[at])
+        same = np.bincount((merged[1:][merged[1:] == merged[:-1]] >> place).astype(np.int64), minlength=len(a))
+        found[found] = same >= SIMILARITY * (both - same)
+        return found
+
+    return alike
+
+
 def _links(rows: list[tuple], size: int) -> pa.RecordBatch:
     """Links within each run of rows ``(band, line, text, sketch, second)`` of one band; ``size`` characters are hashed in one go."""
     bands, lines, parts, *sketches = zip(*rows)
+    bits, ids, lines = np.array(sketches, np.int64).view(np.uint64), np.array(bands, np.int64), np.array(lines, np.int64)
+    borders = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]]))
+    sizes, found = np.diff(borders), [np.empty((2, 0), np.int64)]
+    together = np.zeros(len(sizes), bool)
     if size < 1_000_000:
         hashes, starts = shingle_hashes(parts)
-        parts = np.split(hashes, starts[1:])
-    bits, ids = np.array(sketches, np.int64).view(np.uint64), np.array(bands, np.int64)
-    borders = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(rows)]
-    links = []
-    for start, end in zip(borders, borders[1:]):
-        links += [(lines[start + i], lines[start + j]) for i, j in _linked(parts[start:end], bits[:, start:end])]
-    both = np.array(links, np.int64).reshape(-1, 2)
-    return pa.record_batch([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+        # All short runs are compared at once: each line with the next one, then with the one after that, and so on.
+        together = sizes <= SHORT_RUN
+        alike, group = _alike_pairs(hashes, starts), np.arange(len(rows))
+        short = np.flatnonzero(np.repeat(together, sizes))
+        for step in range(1, SHORT_RUN):
+            short = short[short + step < len(rows)]
+            short = short[ids[short] == ids[short + step]]
+            a = short[(group[short] != group[short + step]) & _near(bits[:, short], bits[:, short + step])]
+            if not len(a):
+                continue
+            a = a[alike(a, a + step)]
+            group = _joined(group, a, a + step)
+            found.append(np.array([a + step, a]))
+        parts = hashes, np.append(starts, len(hashes))
+    for start, end in zip(borders[:-1][~together].tolist(), borders[1:][~together].tolist()):
+        own = parts[start:end] if size >= 1_000_000 else np.split(parts[0][parts[1][start] : parts[1][end]], parts[1][start + 1 : end] - parts[1][start])
+        found.append(np.array(_linked(own, bits[:, start:end]), np.int64).reshape(-1, 2).T + start)
+    a, b = lines[np.hstack(found)]
+    return pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
 def _compared(batches):
@@ -237,7 +288,9 @@ def _compared(batches):
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines with a visible character: ``key`` of the document, ``place`` from 0, ``text`` and ``line``, its hash."""
-    split = docs.select(row_key().alias("key"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "text"))
+    # The key is made before the text is split; else each line would carry its whole text and hash it.
+    keyed = docs.select(row_key().alias("key"), "doc_id", "text")
+    split = keyed.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "text"))
     return split.where(r"text rlike '[^ \\t-\\r]'").withColumn("line", F.xxhash64("text"))
 
 
@@ -266,9 +319,16 @@ def _compare_sketches(entries: DataFrame) -> Staged:
     return result
 
 
-def _candidates(lines: DataFrame) -> Staged:
-    """Sets of lines to compare by their texts: ``band``, different for each set, ``line``, ``sketch`` and ``second``."""
-    signed = Staged(lines.select("line", band_values("text").alias("bands")))
+def _signed(lines: DataFrame) -> Staged:
+    """``lines`` with their ``bands`` in place of the text."""
+    return Staged(lines.withColumn("bands", band_values("text")).drop("text"))
+
+
+def _candidates(signed: Staged) -> Staged:
+    """Sets of lines to compare by their texts: ``band``, different for each set, ``line``, ``sketch`` and ``second``.
+
+    ``signed`` is deleted once it has been read.
+    """
     each = Staged(signed.df.groupBy("line").agg(*(F.first(F.col("bands")[i]).alias(f"b{i}") for i in range(BANDS + 2))))
     signed.discard()
     sketch = F.col(f"b{BANDS}").alias("sketch"), F.col(f"b{BANDS + 1}").alias("second")
@@ -285,9 +345,9 @@ def _candidates(lines: DataFrame) -> Staged:
     return result
 
 
-def _alike_lines(lines: DataFrame) -> Staged:
-    """``node`` and ``component`` of lines that are connected by alike ones."""
-    sets = _candidates(lines)
+def _alike_lines(lines: DataFrame, signed: Staged | None = None) -> Staged:
+    """``node`` and ``component`` of lines that are connected by alike ones; ``signed`` are the same lines with their bands."""
+    sets = _candidates(signed or _signed(lines))
     wanted = Staged(sets.df.select("line").distinct())
     texts = Staged(join_by_size(lines.select("line", "text"), wanted, "line", "inner").dropDuplicates(["line"]))
     wanted.discard()
@@ -300,8 +360,9 @@ def _alike_lines(lines: DataFrame) -> Staged:
 
 def repeated_lines(docs: DataFrame) -> Staged:
     """``key`` of documents (see ``row_key``) and the ``places`` of their lines that go."""
-    alike = _alike_lines(_lines(docs))
-    lines = Staged(_lines(docs).select("key", "doc_id", "place", "line"))
+    signed = _signed(_lines(docs))
+    lines = Staged(signed.df.drop("bands"))
+    alike = _alike_lines(_lines(docs), signed)
     first = F.min(F.struct("doc_id", "key", "place")).alias("first")
     each = Staged(lines.df.groupBy("line").agg(F.count("*").alias("n"), first))
     named = join_by_size(each.df, alike, each.df["line"] == alike.df["node"], "left")

@@ -235,6 +235,39 @@ def test_links_of_lines_against_all_pairs(spark):
     assert set(component) <= alike
 
 
+def test_lines_do_not_carry_their_whole_text(spark, capsys):
+    lines._lines(spark.createDataFrame([(1, "a\nb")], "doc_id bigint, text string")).explain()
+    plan = capsys.readouterr().out
+    # The lowest step comes last: the key is hashed from the text before that is split.
+    assert 0 < plan.index("posexplode") < plan.index("isnull(doc_id")
+
+
+def test_sets_of_lines_compared_together():
+    """Made-up sets of one to seventy changed copies: links connect just those that alike pairs of near sketches connect."""
+    rng = random.Random(8)
+    rows = []
+    for band, size in enumerate([1, 2, 2, 3, 5, lines.SHORT_RUN, lines.SHORT_RUN + 1, 70, 2]):
+        base = [rng.choice("abcdefgh ") for _ in range(90)]
+        for _ in range(size):
+            for _ in range(rng.randint(0, 3)):
+                base[rng.randrange(90)] = rng.choice("xyz")
+            rows.append((band, len(rows), "".join(base), rng.getrandbits(3), 0))
+    sets = [{text[i : i + lines.SHINGLE] for i in range(len(text) - lines.SHINGLE + 1)} for _, _, text, _, _ in rows]
+
+    def groups(pairs) -> list[int]:
+        group = list(range(len(rows)))
+        for i, j in pairs:
+            group = [min(group[i], group[j]) if x in (group[i], group[j]) else x for x in group]
+        return group
+
+    same = [(i, j) for j in range(len(rows)) for i in range(j) if rows[i][0] == rows[j][0]]
+    alike = [(i, j) for i, j in same if len(sets[i] & sets[j]) >= lines.SIMILARITY * len(sets[i] | sets[j])]
+    assert len(set(groups(same))) < len(set(groups(alike))) < len(rows)
+    for size in (10_000, 1_000_000):
+        found = lines._links(rows, size)
+        assert groups(zip(found["a"].to_pylist(), found["b"].to_pylist())) == groups(alike)
+
+
 def test_very_common_band_value(spark):
     """Made-up sketches of more lines with one band value than are compared in one go: only near ones come together."""
     rng = np.random.default_rng(4)
